@@ -15,6 +15,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state lives in RocksDB (on local disk, checkpointed), not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -45,6 +48,7 @@ def local_session(app: str = "kinlink", cores: str = "*") -> SparkSession:
     """A local session with the job settings, for running the jobs on one machine."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", os.environ.get("KINLINK_DRIVER_MEMORY", "8g"))
     builder = builder.config("spark.sql.shuffle.partitions", str(os.cpu_count() or 8))
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)

@@ -18,6 +18,7 @@ def spark():
         .appName("kinlink-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
     )
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
