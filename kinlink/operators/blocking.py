@@ -35,9 +35,11 @@ class BlockingRule:
     name:      the value written in the ``blocker`` column.
     key:       a function giving one key per row (a string Column; NULL means not eligible).
     keys:      instead of ``key``, a function giving an array of keys per row.
-    fields:    the raw columns the pair predicate reads.
+    fields:    the raw columns the pair predicate and the row filter read.
     predicate: a function of the two sides (``a("ssn")``, ``b("ssn")``) giving a boolean Column.
-    eligible:  an optional extra row filter.
+    eligible:  an optional row filter, a function of one side (``s("first_name").isNotNull()``).
+    key_name:  names the key definition; rules with the same key_name and key share one join
+               when several rules run together.
     """
 
     name: str
@@ -45,7 +47,8 @@ class BlockingRule:
     keys: Callable[[], Column] | None = None
     fields: tuple[str, ...] = field(default_factory=tuple)
     predicate: Callable[[Side, Side], Column] | None = None
-    eligible: Callable[[], Column] | None = None
+    eligible: Callable[[Side], Column] | None = None
+    key_name: str | None = None
 
     def __post_init__(self) -> None:
         if (self.key is None) == (self.keys is None):
@@ -54,28 +57,38 @@ class BlockingRule:
 
 def keyed_rows(records: DataFrame, rule: BlockingRule, id_col: str = "record_id") -> DataFrame:
     """(k, id, fields...) for every eligible row and each of its distinct keys; repeats kept."""
+    return _keyed(records, [rule], rule.fields, id_col)
+
+
+def _keyed(records: DataFrame, rules: Sequence[BlockingRule], fields: Sequence[str], id_col: str) -> DataFrame:
+    """Keyed rows of a group of rules sharing one key definition (the first rule's)."""
+    first = rules[0]
     df = records
-    if rule.eligible is not None:
-        df = df.where(rule.eligible())
-    extra = [F.col(f) for f in rule.fields]
-    if rule.keys is not None:
-        keys = F.array_distinct(F.array_compact(rule.keys()))
+    if all(r.eligible is not None for r in rules):
+        cond = None
+        for r in rules:
+            c = r.eligible(F.col)
+            cond = c if cond is None else cond | c
+        df = df.where(cond)
+    extra = [F.col(f) for f in fields]
+    if first.keys is not None:
+        keys = F.array_distinct(F.array_compact(first.keys()))
         df = df.select(F.explode(keys).alias("k"), F.col(id_col).alias("id"), *extra)
     else:
-        df = df.select(rule.key().alias("k"), F.col(id_col).alias("id"), *extra)
+        df = df.select(first.key().alias("k"), F.col(id_col).alias("id"), *extra)
     return df.where(F.col("k").isNotNull() & F.col("id").isNotNull())
 
 
 def _tiled(keyed: DataFrame, tile_rows: int, max_hot_keys: int) -> DataFrame:
-    """Adds (lo, hi, c): the tiles each row joins and the row's chunk."""
-    sizes = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    """Adds (lo, hi, c): the tiles each row joins and the row's chunk, per (g, k) group."""
+    sizes = keyed.groupBy("g", "k").agg(F.count(F.lit(1)).alias("n"))
     hot = (
         sizes.where(F.col("n") > tile_rows)
-        .orderBy(F.col("n").desc(), F.col("k"))
+        .orderBy(F.col("n").desc(), F.col("g"), F.col("k"))
         .limit(max_hot_keys)
-        .select("k", F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("s"))
+        .select("g", "k", F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("s"))
     )
-    t = keyed.join(F.broadcast(hot), "k", "left").withColumn("s", F.coalesce("s", F.lit(1)))
+    t = keyed.join(F.broadcast(hot), ["g", "k"], "left").withColumn("s", F.coalesce("s", F.lit(1)))
     t = t.withColumn("c", F.when(F.col("s") == 1, F.lit(0)).otherwise(
         F.pmod(F.xxhash64("id"), F.col("s")).cast("int")))
     j = F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("j")
@@ -87,16 +100,57 @@ def _tiled(keyed: DataFrame, tile_rows: int, max_hot_keys: int) -> DataFrame:
     ).drop("s", "j")
 
 
+def _groups(rules: Sequence[BlockingRule]) -> list[list[BlockingRule]]:
+    """Rules that share a key definition run as one group."""
+    groups: dict[str, list[BlockingRule]] = {}
+    for r in rules:
+        groups.setdefault(r.key_name or f"rule:{r.name}", []).append(r)
+    return list(groups.values())
+
+
+def _group_predicate(group: Sequence[BlockingRule], a: Side, b: Side) -> Column | None:
+    """A pair of the group qualifies when it qualifies for any of its rules."""
+    out = None
+    for r in group:
+        term = F.lit(True) if r.predicate is None else r.predicate(a, b)
+        if r.eligible is not None:
+            term = r.eligible(a) & r.eligible(b) & term
+        if r.predicate is None and r.eligible is None:
+            return None
+        out = term if out is None else out | term
+    return out
+
+
 def candidate_pairs(
     records: DataFrame,
-    rule: BlockingRule,
+    rules: BlockingRule | Sequence[BlockingRule],
     id_col: str = "record_id",
     tile_rows: int = TILE_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """(id1, id2) pairs of one rule, before removing repeats (a pair may appear more than once)."""
-    keyed = keyed_rows(records, rule, id_col).dropDuplicates()
-    t = _tiled(keyed, tile_rows, max_hot_keys)
+    """(id1, id2) pairs of one or more rules, before removing repeats.
+
+    All rules run in one tiled self-join on (group, key, tile): each group's keyed rows carry
+    a group number ``g`` and the fields its predicates read, and the join condition picks the
+    group's predicate. A pair may appear more than once (several keys, versions, groups).
+    """
+    if isinstance(rules, BlockingRule):
+        rules = [rules]
+    groups = _groups(rules)
+    all_fields = sorted({f for r in rules for f in r.fields})
+    parts = []
+    for gi, group in enumerate(groups):
+        used = sorted({f for r in group for f in r.fields})
+        k = _keyed(records, group, used, id_col)
+        k = k.select(
+            F.lit(gi).alias("g"), "k", "id",
+            *[F.col(f) if f in used else F.lit(None).cast("string").alias(f) for f in all_fields],
+        )
+        parts.append(k)
+    keyed = parts[0]
+    for p in parts[1:]:
+        keyed = keyed.unionByName(p)
+    t = _tiled(keyed.dropDuplicates(), tile_rows, max_hot_keys)
     left, right = t.alias("l"), t.alias("r")
 
     def a(f: str) -> Column:
@@ -106,14 +160,20 @@ def candidate_pairs(
         return F.col(f"r.{f}")
 
     cond = (
-        (a("k") == b("k"))
+        (a("g") == b("g"))
+        & (a("k") == b("k"))
         & (a("lo") == b("lo"))
         & (a("hi") == b("hi"))
         & (a("id") < b("id"))
         & ((a("c") != b("c")) | (a("lo") == a("hi")))
     )
-    if rule.predicate is not None:
-        cond = cond & rule.predicate(a, b)
+    preds = [(gi, _group_predicate(group, a, b)) for gi, group in enumerate(groups)]
+    preds = [(gi, p) for gi, p in preds if p is not None]
+    if preds:
+        choice = None
+        for gi, p in preds:
+            choice = F.when(a("g") == gi, p) if choice is None else choice.when(a("g") == gi, p)
+        cond = cond & F.coalesce(choice.otherwise(F.lit(True)), F.lit(False))
     return left.join(right, cond, "inner").select(a("id").alias("id1"), b("id").alias("id2"))
 
 
@@ -136,14 +196,10 @@ def union_candidates(
     tile_rows: int = TILE_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Distinct (id1, id2) over the chosen rules: one shuffle removes repeats for all of them."""
+    """Distinct (id1, id2) over the chosen rules: one tiled join and one shuffle to remove repeats."""
     if not rules:
         raise ValueError("choose at least one rule")
-    parts = [candidate_pairs(records, r, id_col, tile_rows, max_hot_keys) for r in rules]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return candidate_pairs(records, list(rules), id_col, tile_rows, max_hot_keys).distinct()
 
 
 def block_size_profile(

@@ -83,6 +83,7 @@ RULES: dict[str, BlockingRule] = {
     "block_dob_filtered": BlockingRule(
         "DOBFiltered",
         key=lambda: _c("dob"),
+        key_name="dob",
         fields=("first_name", "last_name", "address1"),
         predicate=lambda a, b: edit_within(a("first_name"), b("first_name"), 3)
         | edit_within(a("last_name"), b("last_name"), 3)
@@ -91,13 +92,15 @@ RULES: dict[str, BlockingRule] = {
     "block_dob_filtered2": BlockingRule(
         "DOBFiltered2",
         key=lambda: _c("dob"),
+        key_name="dob",
         fields=("first_name", "last_name", "ssn"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn"), 3),
     ),
     "block_first_dob_similar": BlockingRule(
         "FirstDOBSimilar",
         key=lambda: _c("dob"),
-        eligible=lambda: _c("first_name").isNotNull(),
+        key_name="dob",
+        eligible=lambda s: s("first_name").isNotNull(),
         fields=("first_name", "ssn"),
         predicate=lambda a, b: (a("first_name") != b("first_name"))
         & edit_within(a("first_name"), b("first_name"), 2)
@@ -111,18 +114,19 @@ RULES: dict[str, BlockingRule] = {
         & differs(a("last_name"), b("last_name")),
     ),
     "block_last_first": BlockingRule(
-        "LastFirst", key=lambda: S.join_key(_c("last_name"), _c("first_name"))
+        "LastFirst", key=lambda: S.join_key(_c("last_name"), _c("first_name")), key_name="last_first"
     ),
     "block_last_first_filtered": BlockingRule(
         "LastFirstFiltered",
         key=lambda: S.join_key(_c("last_name"), _c("first_name")),
+        key_name="last_first",
         fields=("ssn", "dob"),
         predicate=_ham_ssn_dob,
     ),
     "block_phonetic_name": BlockingRule(
         "SoundexLastFirstFilteredBlocker",
         key=lambda: S.join_key(S.phonetic_code("last_name"), S.phonetic_code("first_name")),
-        eligible=lambda: _c("last_name").isNotNull() & _c("first_name").isNotNull(),
+        eligible=lambda s: s("last_name").isNotNull() & s("first_name").isNotNull(),
         fields=("first_name", "last_name", "ssn", "dob"),
         predicate=lambda a, b: (
             (a("first_name") != b("first_name")) | (a("last_name") != b("last_name"))
@@ -134,23 +138,28 @@ RULES: dict[str, BlockingRule] = {
         "FirstAddressFiltered",
         key=lambda: S.join_key(_c("first_name"), S.clean_address("address1")),
     ),
-    "block_first_mrn": BlockingRule("FirstMRN", keys=_mrn_keys),
+    "block_first_mrn": BlockingRule("FirstMRN", keys=_mrn_keys, key_name="mrn_band_first"),
     "block_first_mrn_filtered": BlockingRule(
         "FirstMRNFiltered",
         keys=_mrn_keys,
+        key_name="mrn_band_first",
         fields=("ssn", "dob"),
         predicate=_all_lev_or_missing(("ssn", "dob"), 2),
     ),
-    "block_maiden": BlockingRule("MothersMaidenName", key=lambda: _c("mothers_maiden_name")),
+    "block_maiden": BlockingRule(
+        "MothersMaidenName", key=lambda: _c("mothers_maiden_name"), key_name="maiden"
+    ),
     "block_maiden_filtered": BlockingRule(
         "MothersMaidenNameFiltered",
         key=lambda: _c("mothers_maiden_name"),
+        key_name="maiden",
         fields=("first_name", "last_name", "ssn"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn"), 2),
     ),
     "block_maiden_filtered2": BlockingRule(
         "MothersMaidenNameFiltered2",
         key=lambda: _c("mothers_maiden_name"),
+        key_name="maiden",
         fields=("first_name", "last_name", "ssn", "dob"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn", "dob"), 2),
     ),
