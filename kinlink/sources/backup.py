@@ -1,6 +1,7 @@
 """Backups of the label log and the candidate sample: gzip CSV export and restore.
 
-Exports go to ``<root>/<table>/run=<id>``; a run is read only once committed, and a restore reads
+NULL is written as ``\\N`` (the usual marker of database dumps) and '' as an empty quoted field,
+so the two stay apart after a round trip. Exports go to ``<root>/<table>/run=<id>``; a run is read only once committed, and a restore reads
 the latest committed run, so a stopped export is never taken for a backup. Earlier runs stay in
 place (they are not this job's to delete).
 """
@@ -16,12 +17,18 @@ from pyspark.sql import types as T
 from kinlink.sources import fs
 from kinlink.sources.store import Store
 
+# How NULL is spelt in exported CSV files.
+NULL_MARKER = "\\N"
+
+
 def _write_options(writer):
     return (
         writer.option("header", True)
         .option("compression", "gzip")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("escapeQuotes", True)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", '""')
     )
 
 
@@ -39,6 +46,8 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         spark.read.schema(schema)
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -67,6 +76,7 @@ def export_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, T.Stru
         path = export_table(src, root, name)
         back = read_export(spark, path, schema)
         written = spark.read.schema(schema).option("header", True).csv(path).count()
+
         out.append((name, written, back.count(), same_rows(src, back)))
     return spark.createDataFrame(out, "source string, rows_written bigint, rows_read_back bigint, equal boolean")
 
