@@ -66,7 +66,15 @@ def _phonetic(x: str) -> str:
     )
 
 
+# blocker -> the statement giving (blocker, k): one row per eligible row and each of its distinct keys
+_KEYED: dict[str, str] = {}
+
+
 def _single(name: str, key: str, fields: tuple[str, ...] = (), pred: str = "true", where: str = "true") -> str:
+    _KEYED[name] = (
+        f"SELECT '{name}' AS blocker, k FROM (SELECT {key} AS k FROM patients "
+        f"WHERE {where} AND record_id IS NOT NULL) WHERE k IS NOT NULL"
+    )
     cols = "".join(f", {f}" for f in fields)
     return f"""
 WITH r AS (SELECT record_id AS id, {key} AS k{cols} FROM patients WHERE {where})
@@ -77,6 +85,10 @@ WHERE {pred}
 
 
 def _multi(name: str, keys: str, fields: tuple[str, ...] = (), pred: str = "true") -> str:
+    _KEYED[name] = (
+        f"SELECT '{name}' AS blocker, k FROM (SELECT unnest(list_distinct(list_filter({keys}, "
+        f"lambda x: x IS NOT NULL))) AS k FROM patients WHERE record_id IS NOT NULL)"
+    )
     cols = "".join(f", {f}" for f in fields)
     return f"""
 WITH r0 AS (SELECT record_id AS id, {keys} AS ks{cols} FROM patients),
@@ -203,3 +215,12 @@ UNION_CANDIDATES = (
     + " UNION ALL ".join(f"SELECT id1, id2 FROM ({q})" for q in RULE_SQL.values())
     + ")"
 )
+
+BLOCK_SIZE_PROFILE = (
+    "WITH assigned AS ("
+    + " UNION ALL ".join(_KEYED.values())
+    + "), groups AS (SELECT blocker, k, count(*) AS n FROM assigned GROUP BY blocker, k) "
+    "SELECT blocker, CAST(count(*) AS BIGINT) AS keys, CAST(sum(n) AS BIGINT) AS keyed_rows, "
+    "CAST(max(n) AS BIGINT) AS largest, CAST(sum(n * (n - 1) // 2) AS BIGINT) AS pair_bound "
+    "FROM groups GROUP BY blocker"
+)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from kinlink.operators import blocking
 from kinlink.operators.rules import RULES
 from kinlink.plans import candidates
-from kinlink.plans.candidates_sql import RULE_SQL, UNION_CANDIDATES
+from kinlink.plans.candidates_sql import BLOCK_SIZE_PROFILE, RULE_SQL, UNION_CANDIDATES
 from tests.oracle import assert_same, duck
 
 
@@ -102,3 +102,9 @@ def test_profile_bounds_output(spark, sf001):
         assert n <= prof[rule.name].pair_bound or rule.keys is not None
     assert prof["SSN"].largest >= 1
     _ = F
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_profile_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(candidates.block_size_profile(spark, d), duck(d), BLOCK_SIZE_PROFILE)
