@@ -207,22 +207,23 @@ def block_size_profile(
 ) -> DataFrame:
     """Per rule: distinct keys, row-key assignments, largest group and the pair upper bound.
 
-    Counts every row, repeats included, so it foresees the quadratic blocks before pairing.
+    Counts every row, repeats included, so it foresees the quadratic blocks before pairing. All
+    rules are counted in one aggregation over their tagged key assignments (combined before the
+    shuffle), then one row per rule.
     """
-    parts = []
-    for rule in rules:
-        groups = keyed_rows(records, rule, id_col).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            groups.agg(
-                F.count(F.lit(1)).alias("keys"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("keyed_rows"),
-                F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("largest"),
-                F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0))
-                .cast("bigint")
-                .alias("pair_bound"),
-            ).select(F.lit(rule.name).alias("blocker"), "*")
-        )
-    out = parts[0]
+    parts = [keyed_rows(records, r, id_col).select(F.lit(r.name).alias("blocker"), "k") for r in rules]
+    assigned = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        assigned = assigned.unionByName(p)
+    groups = assigned.groupBy("blocker", "k").agg(F.count(F.lit(1)).alias("n"))
+    stats = groups.groupBy("blocker").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("n").alias("keyed_rows"),
+        F.max("n").alias("largest"),
+        F.sum(F.expr("n * (n - 1) div 2")).alias("pair_bound"),
+    )
+    names = records.sparkSession.createDataFrame([(r.name,) for r in rules], "blocker string")
+    return names.join(stats, "blocker", "left").select(
+        "blocker",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("keys", "keyed_rows", "largest", "pair_bound")],
+    )

@@ -141,13 +141,19 @@ def attach_records(pairs: DataFrame, records: DataFrame, keep: list[str] | None
 
 def review_sheet(disputed: DataFrame, records: DataFrame) -> DataFrame:
     """Both records of each disputed pair side by side: one row per pair and field."""
-    fields = [c for c in RECORD_COLUMNS]
     pairs = disputed.select("model", "id1", "id2")
-    both = pairs.join(
-        records.select(*[F.col(c).alias(f"a_{c}") for c in fields]), F.col("id1") == F.col("a_record_id")
-    ).join(records.select(*[F.col(c).alias(f"b_{c}") for c in fields]), F.col("id2") == F.col("b_record_id"))
+    # Only the records of disputed pairs are needed; one DataFrame under two aliases lets both
+    # joins reuse one shuffle of them.
+    ids = pairs.select(F.col("id1").alias("record_id")).unionByName(pairs.select(F.col("id2").alias("record_id")))
+    wanted = records.join(ids.distinct(), "record_id", "left_semi")
+    both = pairs.join(wanted.alias("a"), F.col("id1") == F.col("a.record_id")).join(
+        wanted.alias("b"), F.col("id2") == F.col("b.record_id")
+    )
     cells = F.array(
-        *[F.struct(F.lit(c).alias("field"), F.col(f"a_{c}").alias("value1"), F.col(f"b_{c}").alias("value2")) for c in fields]
+        *[
+            F.struct(F.lit(c).alias("field"), F.col(f"a.{c}").alias("value1"), F.col(f"b.{c}").alias("value2"))
+            for c in RECORD_COLUMNS
+        ]
     )
     return both.select("model", "id1", "id2", F.inline(cells))
 
