@@ -121,21 +121,8 @@ def _group_predicate(group: Sequence[BlockingRule], a: Side, b: Side) -> Column
     return out
 
 
-def candidate_pairs(
-    records: DataFrame,
-    rules: BlockingRule | Sequence[BlockingRule],
-    id_col: str = "record_id",
-    tile_rows: int = TILE_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """(id1, id2) pairs of one or more rules, before removing repeats.
-
-    All rules run in one tiled self-join on (group, key, tile): each group's keyed rows carry
-    a group number ``g`` and the fields its predicates read, and the join condition picks the
-    group's predicate. A pair may appear more than once (several keys, versions, groups).
-    """
-    if isinstance(rules, BlockingRule):
-        rules = [rules]
+def _pair_join(records, rules, id_col, tile_rows, max_hot_keys):
+    """The tiled self-join of one or more rules: (joined rows, groups, left side, right side)."""
     groups = _groups(rules)
     all_fields = sorted({f for r in rules for f in r.fields})
     parts = []
@@ -174,7 +161,54 @@ def candidate_pairs(
         for gi, p in preds:
             choice = F.when(a("g") == gi, p) if choice is None else choice.when(a("g") == gi, p)
         cond = cond & F.coalesce(choice.otherwise(F.lit(True)), F.lit(False))
-    return left.join(right, cond, "inner").select(a("id").alias("id1"), b("id").alias("id2"))
+    return left.join(right, cond, "inner"), groups, a, b
+
+
+def candidate_pairs(
+    records: DataFrame,
+    rules: BlockingRule | Sequence[BlockingRule],
+    id_col: str = "record_id",
+    tile_rows: int = TILE_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """(id1, id2) pairs of one or more rules, before removing repeats.
+
+    All rules run in one tiled self-join on (group, key, tile): each group's keyed rows carry
+    a group number ``g`` and the fields its predicates read, and the join condition picks the
+    group's predicate. A pair may appear more than once (several keys, versions, groups).
+    """
+    if isinstance(rules, BlockingRule):
+        rules = [rules]
+    joined, _, a, b = _pair_join(records, list(rules), id_col, tile_rows, max_hot_keys)
+    return joined.select(a("id").alias("id1"), b("id").alias("id2"))
+
+
+def tagged_pairs(
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    id_col: str = "record_id",
+    tile_rows: int = TILE_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """(blocker, id1, id2) of several rules from one join: each pair tagged with every rule it meets.
+
+    Equals the union of ``block`` over the rules, one row per rule and distinct pair.
+    """
+    joined, groups, a, b = _pair_join(records, list(rules), id_col, tile_rows, max_hot_keys)
+    tags = None
+    for gi, group in enumerate(groups):
+        names = []
+        for r in group:
+            term = F.lit(True) if r.predicate is None else r.predicate(a, b)
+            if r.eligible is not None:
+                term = r.eligible(a) & r.eligible(b) & term
+            names.append(F.when(F.coalesce(term, F.lit(False)), F.lit(r.name)))
+        arr = F.array(*names)
+        tags = F.when(a("g") == gi, arr) if tags is None else tags.when(a("g") == gi, arr)
+    out = joined.select(
+        F.explode(F.array_compact(tags)).alias("blocker"), a("id").alias("id1"), b("id").alias("id2")
+    )
+    return out.distinct()
 
 
 def block(

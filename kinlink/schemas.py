@@ -107,3 +107,12 @@ MATCHES = T.StructType(
         T.StructField("prediction", T.DoubleType(), False),
     ]
 )
+
+# Manifest of stored full candidate sets: a rule's set counts as stored once listed here.
+CANDIDATE_SETS = T.StructType(
+    [
+        T.StructField("blocker", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("ts", T.TimestampNTZType(), False),
+    ]
+)

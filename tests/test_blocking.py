@@ -108,3 +108,14 @@ def test_profile_bounds_output(spark, sf001):
 def test_profile_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same(candidates.block_size_profile(spark, d), duck(d), BLOCK_SIZE_PROFILE)
+
+
+def test_tagged_pairs_equal_each_rule(spark, odd):
+    recs = spark.read.parquet(f"{odd}/patients.parquet")
+    rules = list(RULES.values())
+    tagged = blocking.tagged_pairs(recs, rules)
+    each = blocking.block(recs, rules[0])
+    for r in rules[1:]:
+        each = each.unionByName(blocking.block(recs, r))
+    assert tagged.count() == each.count()
+    assert tagged.exceptAll(each).isEmpty() and each.exceptAll(tagged).isEmpty()
