@@ -10,10 +10,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from kinlink.plans import candidates, labels, matching, records
+from kinlink.plans import candidates, custom, labels, matching, records
 from kinlink.session import configure
 
-MODULES = (candidates, records, labels, matching)
+MODULES = (candidates, custom, records, labels, matching)
 
 
 def jobs() -> dict:

@@ -119,3 +119,23 @@ def test_tagged_pairs_equal_each_rule(spark, odd):
         each = each.unionByName(blocking.block(recs, r))
     assert tagged.count() == each.count()
     assert tagged.exceptAll(each).isEmpty() and each.exceptAll(tagged).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_custom_rule_matches_sql(spark, request, folder):
+    from kinlink.plans import custom
+
+    d = request.getfixturevalue(folder)
+    assert_same(custom.block_custom(spark, d), duck(d), custom.BLOCK_CUSTOM_SQL)
+
+
+def test_custom_rule_on_any_id_column(spark):
+    from kinlink.plans.custom import AREA_YEAR_FIRST
+
+    df = spark.createDataFrame(
+        [("a", "ANA", "LEE", "10001", "1/2/1980"), ("b", "ANNA", "LEE", "10001-0001", "3/4/1990"),
+         ("c", "BO", "LEE", "10001", "1/2/1980"), ("d", None, "LEE", "10001", "1/2/1980")],
+        "person string, first_name string, last_name string, zip string, dob string",
+    )
+    pairs = {(r.id1, r.id2) for r in blocking.block(df, AREA_YEAR_FIRST, id_col="person").collect()}
+    assert pairs == {("a", "b")}
