@@ -70,3 +70,15 @@ def test_dispute_queue_resumes_with_overrides_in_any_order(spark, odd, scratch):
     rest_l.repartition(2).write.mode("append").parquet(l_src)
     got = S.stream_dispute_queue(spark, p_src, l_src, state)
     assert _same(got, L.disputed_predictions(preds, events))
+
+
+def test_batch_summary_counts_repeats_once_across_restarts(spark, odd, scratch):
+    from kinlink.operators.metrics import per_batch_summary
+
+    events = spark.read.parquet(os.path.join(odd, "pair_labels.parquet"))
+    src, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    rest = _two_deliveries(events, src)
+    S.stream_batch_summary(spark, src, state)
+    rest.unionByName(events.limit(50)).repartition(2).write.mode("append").parquet(src)
+    got = S.stream_batch_summary(spark, src, state)
+    assert _same(got, per_batch_summary(events))
