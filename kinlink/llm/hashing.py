@@ -99,24 +99,35 @@ def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def text_words(
-    texts: pa.Array, fold_case: bool = False
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The word hashes of an Arrow column of texts, a slice of rows at a time.
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of an Arrow column of texts, a slice of rows at a time.
 
-    Yields the slice's first row, the hashes of all its words in order, and where each row's
-    words begin (one entry more than rows). A null text has no words; with ``fold_case`` A-Z
-    count as a-z.
+    Yields the slice's first row, its bytes, and where each row begins (one entry more than
+    rows). Each text is followed by one space, which keeps it apart from the next; a null text
+    is empty.
     """
     kind = pa.large_string()
-    end, space = pa.scalar("", kind), pa.scalar(" ", kind)  # a space keeps texts apart
+    end, space = pa.scalar("", kind), pa.scalar(" ", kind)
     texts = pc.binary_join_element_wise(texts.cast(kind).fill_null(""), end, space)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)
     offsets = offsets[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8) if len(texts) else None
     for first, last in _slices(np.diff(offsets)):
-        hashes, at = _bytes_words(data[offsets[first] : offsets[last]], fold_case)
-        yield first, hashes, np.searchsorted(at, offsets[first : last + 1] - offsets[first])
+        starts = offsets[first : last + 1]
+        yield first, data[starts[0] : starts[-1]], starts - starts[0]
+
+
+def text_words(
+    texts: pa.Array, fold_case: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The word hashes of an Arrow column of texts, a slice of rows at a time.
+
+    Yields the slice's first row, the hashes of all its words in order, and where each row's
+    words begin (one entry more than rows). With ``fold_case`` A-Z count as a-z.
+    """
+    for first, data, starts in text_slices(texts):
+        hashes, at = _bytes_words(data, fold_case)
+        yield first, hashes, np.searchsorted(at, starts)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
