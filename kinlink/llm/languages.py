@@ -150,6 +150,12 @@ def identify(docs: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     return texts.mapInArrow(predict, schema)
 
 
+def keep_identified(docs: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the learned languages, all columns kept."""
+    unknown = identify(docs, names, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return docs.join(unknown.distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def held_out() -> Column:
     """Documents kept from learning: a quarter, by a checksum of their ids."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
