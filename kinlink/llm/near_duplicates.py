@@ -1,13 +1,15 @@
 """Link documents whose sets of word n-grams are similar, and group what is linked.
 
 A Jaccard join by prefix filtering. All n-grams are put in one order, rare ones first. Two similar
-sets must then share an n-gram among the first few of both, so only these prefixes are compared:
+sets must then share n-grams among the first few of both, so only these prefixes are compared. A
+prefix reaches a little further than it must, so that similar sets share not one of its n-grams
+but a sixteenth of their size; a document that shares fewer with all others is out of the search:
 
 1. Count n-grams over all documents in a table of fixed size (an order needs no exact counts).
 2. Reduce each document to its set's size, a digest of the set, and its prefix. Documents with
    equal sets are one class from here on.
-3. Keep the prefix n-grams that more than one document has, and gather each class under the
-   smallest class that shares such an n-gram with it.
+3. Keep the prefix n-grams that more than one document has, of documents with enough of them,
+   and gather each class under the smallest class that shares such an n-gram with it.
 4. There, test pairs by length, by the position of the shared n-gram and by how the rest of the
    sets is spread; intersect the sets of those that pass. Linked classes are followed breadth
    first, so a large group of near copies gives one link per class, not all its pairs.
@@ -36,6 +38,8 @@ FILTER_BITS = 1 << 23
 # Sets gathered in one task hold about this many n-grams; larger gatherings are split in tiles.
 GRAMS_PER_TILE = 2_000_000
 SPREAD = 16
+# Prefixes of similar sets share one n-gram more for each SHARED_PART n-grams of the set.
+SHARED_PART = 16
 
 
 def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -50,6 +54,11 @@ def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield windows(words[a:b], b - a) if b > a else words[a:b]
 
 
+def _shared_at_least(n):
+    """How many n-grams the prefixes of two similar sets share, the smaller having ``n``."""
+    return 1 + n // SHARED_PART
+
+
 def _cells(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(COUNT_CELLS - 1)).astype(np.int64)
 
@@ -82,7 +91,8 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 order = np.argsort(counts.value[_cells(grams)], kind="stable")
                 sizes.append(n)
                 digests.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)))
-                firsts.append(grams[order[: n - -(-n * percent // 100) + 1]].tobytes())
+                first = n - -(-n * percent // 100) + _shared_at_least(n)
+                firsts.append(grams[order[:first]].tobytes())
             columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())]
             columns = [batch.column(0), *columns, pa.array(firsts, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "n_grams", "digest", "prefix"])
@@ -95,8 +105,11 @@ def _prefix_keys(table: pa.Table) -> tuple[np.ndarray, None]:
     return np.frombuffer(b"".join(table["prefix"].to_pylist()), dtype=np.uint64), None
 
 
-def shared_grams(sets: DataFrame) -> DataFrame:
-    """(gram, digest, place, n_grams) of prefix n-grams that several documents have."""
+def shared_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """(gram, digest, place, n_grams) of prefix n-grams that several documents have.
+
+    Documents with too few of them to be similar to any other are left out.
+    """
     size = sets.agg(F.count("*"), F.sum(F.length("prefix") / 8)).first()
     bits = range_bits(int(size[1] or 0))
     dealt = by_batch(sets, size[0], "doc_id")
@@ -105,8 +118,13 @@ def shared_grams(sets: DataFrame) -> DataFrame:
         keys, _ = _prefix_keys(table)
         lengths = np.array([len(p.as_buffer()) // 8 for p in table["prefix"]], dtype=np.int64)
         place = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        some = np.flatnonzero(is_shared(keys, None, answers, bits))
-        row = pa.array(np.repeat(np.arange(len(lengths)), lengths)[some])
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        shared = is_shared(keys, None, answers, bits)
+        # A partner can be smaller than the document, and then shares less.
+        least = _shared_at_least(-(-table["n_grams"].to_numpy() * percent // 100))
+        enough = np.bincount(owner[shared], minlength=len(lengths)) >= least
+        some = np.flatnonzero(shared & enough[owner])
+        row = pa.array(owner[some])
         columns = {"gram": pa.array(keys[some].view(np.int64)), "place": pa.array(place[some])}
         return pa.table(columns | {c: table[c].take(row) for c in ("digest", "n_grams")})
 
@@ -115,6 +133,15 @@ def shared_grams(sets: DataFrame) -> DataFrame:
     return dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(keep, schema)
 
 
+def _supported(grams: DataFrame, percent: int) -> DataFrame:
+    """``grams`` of several classes, of the classes that have enough of them, with their leader."""
+    groups = grams.groupBy("gram").agg(F.min("digest").alias("leader"), F.max("digest").alias("last"))
+    places = grams.join(groups.where("leader != last").drop("last"), "gram")
+    least = 1 + F.floor(F.ceil(F.first("n_grams") * percent / 100) / SHARED_PART)
+    enough = places.groupBy("digest").agg((F.count("*") >= least).alias("enough"))
+    return places.join(enough.where("enough").drop("enough"), "digest")
+
+
 def _links(sets: list[np.ndarray], marks: list[dict[int, int]], percent: int) -> Iterator[tuple]:
     """Links that connect what is similar among the given sets: a forest, not all pairs."""
     sizes = np.array([len(s) for s in sets])
@@ -225,10 +252,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     sets = stage(prefixes(docs, words, percent), "prefixes")
-    grams = stage(shared_grams(sets.where("n_grams > 0")), "shared_grams")
-
-    groups = grams.groupBy("gram").agg(F.min("digest").alias("leader"), F.max("digest").alias("last"))
-    places = grams.join(groups.where("leader != last"), "gram")
+    grams = stage(shared_grams(sets.where("n_grams > 0"), percent).distinct(), "shared_grams")
+    grams = stage(_supported(grams, percent).drop("leader"), "shared_grams")
+    places = _supported(grams, percent)
     marks = F.collect_set(F.struct("gram", "place")).alias("marks")
     gathered = places.groupBy("leader", "digest").agg(marks, F.first("n_grams").alias("n_grams"))
     gathered = stage(gathered, "gathered")
