@@ -67,15 +67,17 @@ def gram_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many documents hold the n-grams of each of COUNT_CELLS cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+        counts = np.zeros(COUNT_CELLS, dtype=np.float32)
         for batch in batches:
             for grams in gram_sets(batch.column(0), width):
                 np.add.at(counts, _cells(grams), 1)
-        yield pa.record_batch([pa.array([counts.astype("<u4").tobytes()], pa.binary())], ["counts"])
+        yield pa.record_batch([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
+    if docs.isEmpty():
+        return np.zeros(COUNT_CELLS, dtype=np.float32)
     parts = docs.select("text").mapInArrow(count, "counts binary").rdd
-    parts = parts.map(lambda row: np.frombuffer(row[0], dtype="<u4").astype(np.uint64))
-    return parts.treeReduce(np.add) if not docs.isEmpty() else np.zeros(COUNT_CELLS, np.uint64)
+    # Summed in several levels, so that few tables of this fixed size reach the driver.
+    return parts.map(lambda row: np.frombuffer(row[0], dtype=np.float32)).treeReduce(np.add, depth=5)
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
