@@ -20,6 +20,11 @@ _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
+# ASCII letters in lower case, other ASCII as a space; the bytes of other letters stay.
+LETTERS = np.full(256, 0x20, dtype=np.uint8)
+LETTERS[0x80:] = np.arange(0x80, 0x100)
+for _first in (ord("a"), ord("A")):
+    LETTERS[_first : _first + 26] = np.arange(ord("a"), ord("z") + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -72,7 +77,9 @@ def _tiles(space: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def _bytes_words(data: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def _bytes_words(
+    data: np.ndarray, fold_case: bool, first_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the start of every word in a run of bytes."""
     space = _SPACES[data]
     codes = _BYTE_CODES[_FOLD] if fold_case else _BYTE_CODES
@@ -80,6 +87,8 @@ def _bytes_words(data: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndar
     for a, b in _tiles(space):
         edge = np.flatnonzero(np.diff(space[a:b], prepend=True, append=True))
         starts, ends = edge[::2], edge[1::2]
+        if first_bytes:
+            ends = np.minimum(ends, starts + first_bytes)
         powers, inverse = _BYTE_POWERS.upto(b - a)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
         np.cumsum(codes[data[a:b]] * powers[: b - a], out=sums[1:])
@@ -130,6 +139,18 @@ def text_words(
         yield first, hashes, np.searchsorted(at, starts)
 
 
+def letter_words(
+    texts: pa.Array, first_bytes: int | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As ``text_words``, but words are runs of letters, and A-Z count as a-z.
+
+    With ``first_bytes`` only so much of the beginning of each word counts.
+    """
+    for first, data, starts in text_slices(texts):
+        hashes, at = _bytes_words(np.take(LETTERS, data), False, first_bytes)
+        yield first, hashes, np.searchsorted(at, starts)
+
+
 def windows(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of every run of ``width`` consecutive words; none if there are fewer words."""
     if len(words) < width:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlink.llm.hashing import text_slices
+from kinlink.llm.hashing import LETTERS, text_slices
 
 CELLS = 1 << 16
 ROUNDS = 8
@@ -29,16 +29,10 @@ PENALTY = 4.0
 MOST_LANGUAGES = 3
 UNKNOWN = "und"
 
-# ASCII letters in lower case, other ASCII as a space; bytes of other letters stay.
-_LETTERS = np.full(256, 0x20, dtype=np.uint8)
-_LETTERS[0x80:] = np.arange(0x80, 0x100)
-for _first in (ord("a"), ord("A")):
-    _LETTERS[_first : _first + 26] = np.arange(ord("a"), ord("z") + 1)
-
 
 def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of the three bytes that end at each byte, and where words start."""
-    letters = np.take(_LETTERS, data)
+    letters = np.take(LETTERS, data)
     padded = np.concatenate([np.full(2, 0x20, dtype=np.uint8), letters]).astype(np.uint32)
     code = (padded[:-2] << np.uint32(16)) | (padded[1:-1] << np.uint32(8)) | padded[2:]
     code *= np.uint32(0x9E3779B1)
