@@ -22,6 +22,8 @@ SAMPLE_DOCS = 20_000
 # Terms kept: those whose presence tells most about the label in the sample.
 TERMS = 1024
 LEAST_DOCS = 4
+# A chi-square statistic that chance exceeds once in a thousand terms.
+LEAST_GAIN = 10.8
 BEGINNINGS = (4, 6)
 FACTORS = 4
 ROUNDS = 150
@@ -46,7 +48,7 @@ def _informative(terms: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.
     spread = n * share * (1 - share) * (1 - n / (docs + 1))
     gain = np.where(n >= LEAST_DOCS, (hits - n * share) ** 2 / np.maximum(spread, 1e-9), -1)
     best = np.argsort(-gain, kind="stable")[:TERMS]
-    return np.sort(names[best[gain[best] >= 0]])
+    return np.sort(names[best[gain[best] >= LEAST_GAIN]])
 
 
 def _sums(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
