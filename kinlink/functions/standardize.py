@@ -38,7 +38,7 @@ def _col(c: Column | str) -> Column:
 
 def _single_character(x: Column) -> Column:
     """True when ``x`` has fewer than two distinct characters ('' included)."""
-    return (x == F.lit("")) | x.rlike("(?s)^(.)\\1*$")
+    return (x == F.lit("")) | x.rlike(r"(?s)^(.)\1*\z")
 
 
 def strip_dashes(c: Column | str) -> Column:
@@ -119,12 +119,12 @@ def phonetic_code(c: Column | str) -> Column:
 def mrn_number(c: Column | str) -> Column:
     """Medical record number as a 64-bit integer when it is 1 to 18 ASCII digits, else NULL."""
     x = _col(c)
-    return F.when(x.rlike("^[0-9]{1,18}$"), x.cast("bigint"))
+    return F.when(x.rlike(r"^[0-9]{1,18}\z"), x.cast("bigint"))
 
 
 def mrn_buckets(c: Column | str, width: int = MRN_BUCKET_WIDTH) -> Column:
     """The buckets b - 1, b and b + 1 of an MRN, b = floor(mrn / width); NULL when unusable."""
-    b = F.floor(mrn_number(c) / F.lit(width)).cast("bigint")
+    b = F.call_function("div", mrn_number(c), F.lit(width))
     return F.when(b.isNotNull(), F.sequence(b - 1, b + 1))
 
 

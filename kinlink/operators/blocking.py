@@ -9,9 +9,8 @@ pairs are quadratic and must all be produced, so the work of a large key is spli
 a key with ``n > tile_rows`` rows is cut into ``s = ceil(n / tile_rows)`` chunks by a hash of
 the record id, and the join runs on (key, lower chunk, upper chunk). Every tile then holds at
 most ``2 * tile_rows`` rows, every pair of the key lies in exactly one tile, and the tiles of
-one key spread over many tasks. The hot-key table is the top ``max_hot_keys`` keys by size, so
-its broadcast is bounded whatever the data size; keys outside it are not split, which changes
-balance only, never the result.
+one key spread over many tasks. Every key above ``tile_rows`` is split, however many there are;
+Spark chooses how to join the keyed rows with the sizes of the large keys.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 Side = Callable[[str], Column]
 
 TILE_ROWS = 1024
-MAX_HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -79,16 +77,13 @@ def _keyed(records: DataFrame, rules: Sequence[BlockingRule], fields: Sequence[s
     return df.where(F.col("k").isNotNull() & F.col("id").isNotNull())
 
 
-def _tiled(keyed: DataFrame, tile_rows: int, max_hot_keys: int) -> DataFrame:
+def _tiled(keyed: DataFrame, tile_rows: int) -> DataFrame:
     """Adds (lo, hi, c): the tiles each row joins and the row's chunk, per (g, k) group."""
     sizes = keyed.groupBy("g", "k").agg(F.count(F.lit(1)).alias("n"))
-    hot = (
-        sizes.where(F.col("n") > tile_rows)
-        .orderBy(F.col("n").desc(), F.col("g"), F.col("k"))
-        .limit(max_hot_keys)
-        .select("g", "k", F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("s"))
+    hot = sizes.where(F.col("n") > tile_rows).select(
+        "g", "k", F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("s")
     )
-    t = keyed.join(F.broadcast(hot), ["g", "k"], "left").withColumn("s", F.coalesce("s", F.lit(1)))
+    t = keyed.join(hot, ["g", "k"], "left").withColumn("s", F.coalesce("s", F.lit(1)))
     t = t.withColumn("c", F.when(F.col("s") == 1, F.lit(0)).otherwise(
         F.pmod(F.xxhash64("id"), F.col("s")).cast("int")))
     j = F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("j")
@@ -121,7 +116,7 @@ def _group_predicate(group: Sequence[BlockingRule], a: Side, b: Side) -> Column
     return out
 
 
-def _pair_join(records, rules, id_col, tile_rows, max_hot_keys):
+def _pair_join(records, rules, id_col, tile_rows):
     """The tiled self-join of one or more rules: (joined rows, groups, left side, right side)."""
     groups = _groups(rules)
     all_fields = sorted({f for r in rules for f in r.fields})
@@ -137,7 +132,7 @@ def _pair_join(records, rules, id_col, tile_rows, max_hot_keys):
     keyed = parts[0]
     for p in parts[1:]:
         keyed = keyed.unionByName(p)
-    t = _tiled(keyed.dropDuplicates(), tile_rows, max_hot_keys)
+    t = _tiled(keyed.dropDuplicates(), tile_rows)
     left, right = t.alias("l"), t.alias("r")
 
     def a(f: str) -> Column:
@@ -169,7 +164,6 @@ def candidate_pairs(
     rules: BlockingRule | Sequence[BlockingRule],
     id_col: str = "record_id",
     tile_rows: int = TILE_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """(id1, id2) pairs of one or more rules, before removing repeats.
 
@@ -179,7 +173,7 @@ def candidate_pairs(
     """
     if isinstance(rules, BlockingRule):
         rules = [rules]
-    joined, _, a, b = _pair_join(records, list(rules), id_col, tile_rows, max_hot_keys)
+    joined, _, a, b = _pair_join(records, list(rules), id_col, tile_rows)
     return joined.select(a("id").alias("id1"), b("id").alias("id2"))
 
 
@@ -188,13 +182,12 @@ def tagged_pairs(
     rules: Sequence[BlockingRule],
     id_col: str = "record_id",
     tile_rows: int = TILE_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """(blocker, id1, id2) of several rules from one join: each pair tagged with every rule it meets.
 
     Equals the union of ``block`` over the rules, one row per rule and distinct pair.
     """
-    joined, groups, a, b = _pair_join(records, list(rules), id_col, tile_rows, max_hot_keys)
+    joined, groups, a, b = _pair_join(records, list(rules), id_col, tile_rows)
     tags = None
     for gi, group in enumerate(groups):
         names = []
@@ -216,10 +209,9 @@ def block(
     rule: BlockingRule,
     id_col: str = "record_id",
     tile_rows: int = TILE_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Candidate pairs of one rule: (blocker, id1, id2), one row per distinct pair, id1 < id2."""
-    pairs = candidate_pairs(records, rule, id_col, tile_rows, max_hot_keys).distinct()
+    pairs = candidate_pairs(records, rule, id_col, tile_rows).distinct()
     return pairs.select(F.lit(rule.name).alias("blocker"), "id1", "id2")
 
 
@@ -228,12 +220,11 @@ def union_candidates(
     rules: Sequence[BlockingRule],
     id_col: str = "record_id",
     tile_rows: int = TILE_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Distinct (id1, id2) over the chosen rules: one tiled join and one shuffle to remove repeats."""
     if not rules:
         raise ValueError("choose at least one rule")
-    return candidate_pairs(records, list(rules), id_col, tile_rows, max_hot_keys).distinct()
+    return candidate_pairs(records, list(rules), id_col, tile_rows).distinct()
 
 
 def block_size_profile(

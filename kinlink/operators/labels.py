@@ -48,8 +48,8 @@ def latest_labels(labels: DataFrame) -> DataFrame:
 def labels_as_of(labeled: DataFrame, models: DataFrame) -> DataFrame:
     """Per model settings row: the latest label per pair among its rules and batches before its cutoff.
 
-    ``models`` holds (model, ts, blockers, batches); it is small (one row per trained model), so
-    its exploded rule and batch lists are broadcast. Filtering comes first, then the latest
+    ``models`` holds (model, ts, blockers, batches); one row per trained model, joined by its
+    exploded rule and batch lists. Filtering comes first, then the latest
     event per (model, id1, id2), ties broken by the smallest blocker.
     """
     settings = models.select(
@@ -58,7 +58,7 @@ def labels_as_of(labeled: DataFrame, models: DataFrame) -> DataFrame:
         F.explode("blockers").alias("blocker"),
         "batches",
     ).select("model", "cutoff", "blocker", F.explode("batches").alias("batch"))
-    rows = labeled.join(F.broadcast(settings), ["blocker", "batch"], "inner").where(
+    rows = labeled.join(settings, ["blocker", "batch"], "inner").where(
         F.col("ts") < F.col("cutoff")
     )
     w = Window.partitionBy("model", "id1", "id2").orderBy(*label_order(), F.col("blocker").asc())

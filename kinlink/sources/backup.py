@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinlink.sources import fs
@@ -26,31 +28,52 @@ def _write_options(writer):
         writer.option("header", True)
         .option("compression", "gzip")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("escapeQuotes", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", '""')
     )
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with its text columns changed."""
+    return df.withColumns({n: change(F.col(n)) for n, kind in df.dtypes if kind == "string"})
+
+
+def _marked(text: Column) -> Column:
+    """A further backslash before one at the start keeps such text apart from NULL_MARKER."""
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def export_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as gzip CSV with a header to a new run folder; returns that folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{root.rstrip('/')}/{name}/run={stamp}-{uuid.uuid4().hex[:8]}"
-    _write_options(df.write.mode("errorifexists")).csv(target)
+    _write_options(_texts(df, _marked).write.mode("errorifexists")).csv(target)
     return target
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one export run with the table's declared schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _texts(rows, _unmarked)
 
 
 def latest_export(spark: SparkSession, root: str, name: str) -> str | None:
@@ -75,9 +98,7 @@ def export_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, T.Stru
         src = df.select(*schema.fieldNames())
         path = export_table(src, root, name)
         back = read_export(spark, path, schema)
-        written = spark.read.schema(schema).option("header", True).csv(path).count()
-
-        out.append((name, written, back.count(), same_rows(src, back)))
+        out.append((name, src.count(), back.count(), same_rows(src, back)))
     return spark.createDataFrame(out, "source string, rows_written bigint, rows_read_back bigint, equal boolean")
 
 

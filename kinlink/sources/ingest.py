@@ -32,11 +32,13 @@ def ingest_records(spark: SparkSession, raw: DataFrame, store: Store) -> DataFra
 
     Exact repeated rows count once. An id carried by two or more different rows goes with all
     its rows to the quarantine with reason 'conflicting_versions'. When the records table is
-    already committed it is returned unchanged; an uncommitted (stopped) load is redone.
+    already holds rows it is returned unchanged; an empty or stopped load is redone.
     """
     records_path, quarantine_path = store.path("records"), store.path("quarantine")
     if store.committed("records"):
-        return spark.read.schema(schemas.RECORDS).parquet(records_path)
+        loaded = spark.read.schema(schemas.RECORDS).parquet(records_path)
+        if not loaded.isEmpty():
+            return loaded
     accepted, quarantined = accepted_and_quarantined(raw)
     conflicted = raw.join(quarantined.select("record_id", "reason"), "record_id", "inner")
     conflicted.write.mode("overwrite").parquet(quarantine_path)

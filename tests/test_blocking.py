@@ -21,7 +21,7 @@ def test_union_matches_sql(spark, sf0001):
 def test_tiles_give_the_same_pairs(spark, odd, query):
     recs = spark.read.parquet(f"{odd}/patients.parquet")
     plain = blocking.block(recs, RULES[query])
-    tiled = blocking.block(recs, RULES[query], tile_rows=2, max_hot_keys=50)
+    tiled = blocking.block(recs, RULES[query], tile_rows=2)
     assert tiled.count() == plain.count()
     assert plain.exceptAll(tiled).count() == 0
 

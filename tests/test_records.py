@@ -67,3 +67,16 @@ def test_mrn_examples(spark):
         got = sorted(r.bucket for r in R.mrn_buckets(df).collect())
         assert got == expected
     _ = F
+
+
+def test_long_numbers_and_line_ends(spark):
+    """Made-up numbers: the longest usable one, and values that end in a line break."""
+    from pyspark.sql import functions as F
+
+    from kinlink.functions.standardize import clean_ssn, mrn_buckets
+
+    df = spark.createDataFrame([("999999999999999999",), ("123\n",), ("000-00-0000\n",)], "x string")
+    got = df.select(mrn_buckets(F.col("x")).alias("m"), clean_ssn(F.col("x")).alias("s")).collect()
+    assert got[0]["m"] == [199999999999998, 199999999999999, 200000000000000]
+    assert got[1]["m"] is None
+    assert got[2]["s"] == "000000000\n"

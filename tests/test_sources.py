@@ -66,3 +66,22 @@ def test_jdbc_load_once_and_read(spark):
     assert parts.rdd.getNumPartitions() == 2 and parts.count() == 10
     jdbc.jdbc_append(df.limit(3), url, "PEOPLE", props)
     assert jdbc.jdbc_read(spark, url, "PEOPLE", props).count() == 13
+
+
+def test_export_keeps_every_text(spark, scratch):
+    """Made-up values that a CSV file could change on the way."""
+    texts = [" a ", "line\nbreak", "\r\n", 'say "x"', "\\", "\\N", "\\\\N", 'end\\"', "a,b", "", None, "\t", '"', "é"]
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "k int, a string, b string")
+    path = backup.export_table(df, scratch, "texts")
+    assert sorted(map(tuple, backup.read_export(spark, path, df.schema).collect())) == [(k, t, "x") for k, t in enumerate(texts)]
+
+
+def test_an_empty_first_load_does_not_block_the_next(spark, scratch):
+    from kinlink.sources.ingest import ingest_records
+    from kinlink.sources.store import Store
+
+    row = tuple(["1"] * len(schemas.RECORD_COLUMNS))
+    some = spark.createDataFrame([row], schemas.RECORDS)
+    store = Store(spark, scratch)
+    assert ingest_records(spark, some.limit(0), store).count() == 0
+    assert ingest_records(spark, some, store).count() == 1
