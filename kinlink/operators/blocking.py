@@ -15,12 +15,15 @@ Spark chooses how to join the keyed rows with the sizes of the large keys.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.sources.staging import stage
+
 Side = Callable[[str], Column]
 
 TILE_ROWS = 1024
@@ -177,16 +180,8 @@ def candidate_pairs(
     return joined.select(a("id").alias("id1"), b("id").alias("id2"))
 
 
-def tagged_pairs(
-    records: DataFrame,
-    rules: Sequence[BlockingRule],
-    id_col: str = "record_id",
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """(blocker, id1, id2) of several rules from one join: each pair tagged with every rule it meets.
-
-    Equals the union of ``block`` over the rules, one row per rule and distinct pair.
-    """
+def _tagged(records: DataFrame, rules: Sequence[BlockingRule], id_col: str, tile_rows: int) -> DataFrame:
+    """(blocker, id1, id2) of several rules from one join, before removing repeats."""
     joined, groups, a, b = _pair_join(records, list(rules), id_col, tile_rows)
     tags = None
     for gi, group in enumerate(groups):
@@ -198,10 +193,55 @@ def tagged_pairs(
             names.append(F.when(F.coalesce(term, F.lit(False)), F.lit(r.name)))
         arr = F.array(*names)
         tags = F.when(a("g") == gi, arr) if tags is None else tags.when(a("g") == gi, arr)
-    out = joined.select(
+    return joined.select(
         F.explode(F.array_compact(tags)).alias("blocker"), a("id").alias("id1"), b("id").alias("id2")
     )
-    return out.distinct()
+
+
+def tagged_pairs(
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    id_col: str = "record_id",
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """(blocker, id1, id2) of several rules from one join: each pair tagged with every rule it meets.
+
+    Equals the union of ``block`` over the rules, one row per rule and distinct pair.
+    """
+    return _tagged(records, rules, id_col, tile_rows).distinct()
+
+
+def rule_overlap(
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    id_col: str = "record_id",
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """For every two rules: their candidates, those they share, and those no other rule has.
+
+    Each pair is reduced to the set of rules it meets, and equal sets are counted, so what is
+    compared is a small table of rule sets. Rules that share nothing are listed too.
+    """
+    met = _tagged(records, rules, id_col, tile_rows).groupBy("id1", "id2")
+    met = met.agg(F.sort_array(F.collect_set("blocker")).alias("met"))
+    one = F.explode("met").alias("blocker1")
+    both = met.groupBy("met").agg(F.count("*").alias("n")).select("met", "n", one)
+    both = both.select("blocker1", F.explode("met").alias("blocker2"), "n", F.size("met").alias("rules"))
+    alone = F.sum(F.when(F.col("rules") == 1, F.col("n")).otherwise(0)).alias("alone")
+    both = both.where("blocker1 <= blocker2").groupBy("blocker1", "blocker2").agg(F.sum("n").alias("shared"), alone)
+    both = stage(both, "rule_overlap")
+
+    names = sorted(r.name for r in rules)
+    out = records.sparkSession.createDataFrame(
+        list(itertools.combinations(names, 2)), "blocker1 string, blocker2 string"
+    ).join(both.drop("alone"), ["blocker1", "blocker2"], "left")
+    for k in ("1", "2"):
+        own = both.where("blocker1 = blocker2").select(
+            F.col("blocker1").alias(f"blocker{k}"), F.col("shared").alias(f"pairs{k}"), F.col("alone").alias(f"alone{k}")
+        )
+        out = out.join(own, f"blocker{k}", "left")
+    counts = ("pairs1", "pairs2", "shared", "alone1", "alone2")
+    return out.select("blocker1", "blocker2", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def block(

@@ -61,3 +61,8 @@ def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key groups of every registered rule before pairing, to foresee quadratic blocks."""
     return blocking.block_size_profile(records(spark, data_dir), list(RULES.values()))
+
+
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two registered rules, the candidate pairs they share and those only one has."""
+    return blocking.rule_overlap(records(spark, data_dir), list(RULES.values()))

@@ -8,6 +8,8 @@ characters; the regular expressions avoid back-references, which DuckDB does not
 
 from __future__ import annotations
 
+from kinlink.operators.rules import RULES
+
 # Accented letters that occur in the records, each mapped to one control character for DuckDB.
 _ACCENTED = "ÁÇÉÍÑÖÜáçéíñöü"
 _SINGLE = " || ".join(f"chr({i})" for i in range(1, len(_ACCENTED) + 1))
@@ -224,3 +226,19 @@ BLOCK_SIZE_PROFILE = (
     "CAST(max(n) AS BIGINT) AS largest, CAST(sum(n * (n - 1) // 2) AS BIGINT) AS pair_bound "
     "FROM groups GROUP BY blocker"
 )
+
+RULE_OVERLAP = (
+    "WITH c AS MATERIALIZED ("
+    + " UNION ALL ".join(f"SELECT blocker, id1, id2 FROM ({q})" for q in RULE_SQL.values())
+    + "), names AS (SELECT unnest(["
+    + ", ".join(f"'{r.name}'" for r in RULES.values())
+    + "]) AS blocker), own AS (SELECT blocker, count(*) AS pairs, count_if(rules = 1) AS alone "
+    "FROM (SELECT blocker, count(*) OVER (PARTITION BY id1, id2) AS rules FROM c) GROUP BY blocker), "
+    "own0 AS (SELECT blocker, coalesce(pairs, 0) AS pairs, coalesce(alone, 0) AS alone "
+    "FROM names LEFT JOIN own USING (blocker)), "
+    "shares AS (SELECT a.blocker AS b1, b.blocker AS b2, count(*) AS shared "
+    "FROM c a JOIN c b ON a.id1 = b.id1 AND a.id2 = b.id2 AND a.blocker < b.blocker GROUP BY ALL) "
+    "SELECT a.blocker AS blocker1, b.blocker AS blocker2, a.pairs AS pairs1, b.pairs AS pairs2, "
+    "coalesce(shared, 0) AS shared, a.alone AS alone1, b.alone AS alone2 "
+    "FROM own0 a JOIN own0 b ON a.blocker < b.blocker LEFT JOIN shares ON b1 = a.blocker AND b2 = b.blocker"
+)

@@ -130,3 +130,14 @@ UNION ALL
 SELECT 'match', run, model, ts, f1, precision, recall FROM (
   SELECT *, row_number() OVER (PARTITION BY run ORDER BY ts DESC) AS rn FROM match_runs) WHERE rn = 1
 """
+
+SCORE_MATCH_RUN = f"""
+WITH truth AS (SELECT id1, id2, valid FROM ({_LATEST})),
+c AS (SELECT l.run, count_if(valid) AS tp, count_if(NOT valid) AS fp
+  FROM (SELECT DISTINCT run, id1, id2 FROM match_lists) l JOIN truth USING (id1, id2) GROUP BY l.run),
+runs AS (SELECT * FROM match_runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY ts DESC) = 1),
+c2 AS (SELECT run, model, blockers, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp,
+  (SELECT count(*) FROM truth WHERE valid) - coalesce(tp, 0) AS fn FROM runs LEFT JOIN c USING (run)),
+s AS (SELECT *, {_SCORES} FROM c2)
+SELECT run, model, blockers, TIMESTAMP '2026-05-20 12:00:00' AS ts, {_F1}, precision, recall FROM s
+"""

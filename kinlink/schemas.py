@@ -108,11 +108,22 @@ MATCHES = T.StructType(
     ]
 )
 
-# Manifest of stored full candidate sets: a rule's set counts as stored once listed here.
+# The match lists of several runs in one table.
+MATCH_LISTS = T.StructType(
+    [
+        T.StructField("run", T.StringType(), False),
+        T.StructField("id1", T.StringType(), False),
+        T.StructField("id2", T.StringType(), False),
+    ]
+)
+
+# Manifest of stored full candidate sets: a rule's set counts as stored once listed here, for the
+# records whose digest stands beside it.
 CANDIDATE_SETS = T.StructType(
     [
         T.StructField("blocker", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("records", T.StringType(), True),
         T.StructField("ts", T.TimestampNTZType(), False),
     ]
 )

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "pair_labels": schemas.LABELS,
     "pair_predictions": schemas.PREDICTIONS,
     "model_runs": schemas.MODEL_RUNS,
+    "match_lists": schemas.MATCH_LISTS,
     "match_runs": schemas.MATCH_RUNS,
     "rule_runs": schemas.RULE_RUNS,
 }

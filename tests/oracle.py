@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ("patients", "sampled_pairs", "pair_labels", "pair_predictions", "model_runs", "match_runs", "rule_runs")
+TABLES = ("patients", "sampled_pairs", "pair_labels", "pair_predictions", "model_runs", "match_lists", "match_runs",
+          "rule_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
