@@ -10,13 +10,13 @@ since no two of them fit together.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,16 +29,16 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces packed together in one task; more pieces make more tasks.
 PIECES_PER_TASK = 400_000
-KNOWN_WORDS = 400_000
-TEXTS_AT_ONCE = 200
-_DOUBLE_SPACE = re.compile(r"^\s|\s\s|\s$")
+KNOWN_WORDS = 1_000_000
+TEXTS_AT_ONCE = 500
 
 
 class Encoder:
     """A byte-level tokenizer that remembers the ids of words it has met.
 
-    Its tokens never run from one word into the next, so in a text with single spaces each word,
-    with the space before it, can be encoded alone. Other texts are encoded whole.
+    Its tokens never run from one word into the next, so where single spaces part the words, each
+    word can be encoded alone with the space before it. That does not hold beside other white
+    space: texts with a word that is empty or has white space at an end are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,12 +46,16 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # The batch call works out no character offsets, which are not needed here.
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype="<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
+        words = [w for w in new if w and w == w.strip()]
+        self.known.update(dict.fromkeys(new))
         ids = self._ids("".join([" " + w for w in words]))
         starts = np.flatnonzero(self.opens[ids])
         ends = np.append(starts[1:], len(ids)) * 4
@@ -59,21 +63,38 @@ class Encoder:
         for word, a, b in zip(words, (starts * 4).tolist(), ends.tolist(), strict=True):
             self.known[word] = data[a:b]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; there are no nulls among ``texts``."""
+        parted = pc.split_pattern(texts, " ")
+        edges = parted.offsets.to_numpy()
+        words = parted.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = words.indices.to_numpy().copy()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        plain = [None if _DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
-        new = set().union(*[p[1:] for p in plain if p]).difference(self.known)
+        new = [w for w in distinct if w not in self.known]
         if new:
-            self._learn(list(new))
-        found = []
-        for text, words in zip(texts, plain, strict=True):
-            if words is None:
-                found.append(self._ids(text))
-            else:
-                rest = b"".join([self.known[w] for w in words[1:]])
-                found.append(np.concatenate([self._ids(words[0]), np.frombuffer(rest, "<u4")]))
-        return found
+            self._learn(new)
+        found = [self.known[w] for w in distinct]
+
+        # The first word has no space before it. Where a text is encoded whole, that stands in
+        # the place of its first word and the others add nothing.
+        firsts = edges[:-1]
+        whole = np.logical_or.reduceat(np.array([f is None for f in found])[codes], firsts)
+        heads = [
+            self._ids(texts[k].as_py() if odd else distinct[code])
+            for k, (odd, code) in enumerate(zip(whole.tolist(), codes[firsts].tolist(), strict=True))
+        ]
+        codes[firsts] = len(found) + np.arange(len(heads))
+        pool = [f or b"" for f in found] + [h.tobytes() for h in heads]
+        sizes = np.array([len(p) // 4 for p in pool])
+        counts = np.where(np.repeat(whole, np.diff(edges)), 0, sizes[codes])
+        counts[firsts] = sizes[codes[firsts]]
+
+        ends = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - counts)
+        ids = np.frombuffer(b"".join(pool), "<u4")[np.repeat(shift, counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[edges[1:-1] - 1])
 
 
 @lru_cache(maxsize=1)
@@ -91,8 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, with_ids: bool) -
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                texts = part.column(1).fill_null("").to_pylist()
-                yield pieces(part.column(0).to_pylist(), encoder.encode(texts))
+                yield pieces(part.column(0).to_pylist(), encoder.encode(part.column(1).fill_null("")))
 
     def pieces(doc_ids: list, encoded: list[np.ndarray]) -> pa.RecordBatch:
         rows = []
