@@ -1,3 +1,4 @@
+import itertools
 import random
 
 from kinlink.llm import benchmark_overlap
@@ -43,6 +44,19 @@ def test_finds_whole_changed_and_partial_passages(spark, monkeypatch):
     assert overlaps(spark, docs, items) == got
 
 
+def test_finds_every_pattern_of_replaced_words(spark):
+    """All ways to replace as many words as may differ, and every fifth word of a long passage."""
+    rng = random.Random(5)
+    items = {n: words(rng, n) for n in (11, 15, 16, 20, 90)}
+    patterns = [(n, gone) for n, k in ((11, 2), (15, 3), (16, 3), (20, 4)) for gone in itertools.combinations(range(n), k)]
+    patterns += [(90, range(k, 90, 5)) for k in range(5)]
+    docs = []
+    for k, (n, gone) in enumerate(patterns):
+        docs.append((k, " ".join(["before", *("new" if i in gone else w for i, w in enumerate(items[n])), "after."])))
+    got = overlaps(spark, docs, [(n, " ".join(w) + ".") for n, w in items.items()])
+    assert set(got) == {(k, n) for k, (n, _) in enumerate(patterns)}
+
+
 def test_empty_tables(spark):
     assert overlaps(spark, [], [(1, "a " * 20)]) == {}
     assert overlaps(spark, [(1, "a " * 20)], []) == {}
