@@ -57,6 +57,16 @@ def test_finds_every_pattern_of_replaced_words(spark):
     assert set(got) == {(k, n) for k, (n, _) in enumerate(patterns)}
 
 
+def test_judges_each_stretch_of_an_alignment_on_its_own(spark):
+    rng = random.Random(6)
+    item = words(rng, 100)
+    text = " ".join(item[:30] + words(rng, 40) + item[70:])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(2, " ".join(item))], "item_id long, text string")
+    got = sorted(map(tuple, benchmark_overlaps(docs, items).collect()))
+    assert got == [(1, 2, 0, 30, 30), (1, 2, 70, 30, 30)]
+
+
 def test_empty_tables(spark):
     assert overlaps(spark, [], [(1, "a " * 20)]) == {}
     assert overlaps(spark, [(1, "a " * 20)], []) == {}
