@@ -1,18 +1,19 @@
 """Recognise licences in documents by their sentences.
 
-Known licence sentences have identifiers. A document is cut into sentences, each is normalised and
-looked up, and the identifiers found, in order, are matched against rules: each licence is a
-sequence of sentences, between which other text may stand.
+Known licence sentences have identifiers. They are looked for wherever a sentence or line may start,
+however the text is wrapped, and the identifiers found, in order, are matched against rules: each
+licence is a sequence of sentences, between which other text may stand.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Identifier, and a licence sentence as its publisher words it, up to its first full stop.
+# Identifier, and a licence sentence as its publisher words it. Marks, case and line ends do not count.
 SENTENCES = {
     "mit_name": "Released under the MIT License",
     "mit_licensed": "Licensed under the MIT License",
@@ -35,9 +36,8 @@ SENTENCES = {
     "the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
     "either express or implied",
     "gpl3_name": "This work is licensed under the GNU General Public License, version 3",
-    "gpl_free": "This program is free software",
     "gpl_any_2": "you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version 2 of the License, or (at your "
+    "License as published by the Free Software Foundation; either version 2 of the License, or (at your "
     "option) any later version",
     "gpl_any_3": "you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation, either version 3 of the License, or (at your "
@@ -51,7 +51,7 @@ SENTENCES = {
     "the distribution",
     "bsd_endorse": "Neither the name of the copyright holder nor the names of its contributors may be used "
     "to endorse or promote products derived from this software without specific prior written permission",
-    "mpl_subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "mpl_subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc_by_nc_name": "Licensed under CC BY-NC 4.0",
     "cc_by_name": "Licensed under CC BY 4.0",
     "cc_by_sa_name": "Licensed under CC BY-SA 4.0",
@@ -72,8 +72,8 @@ RULES = [
     ("Apache-2.0", ["apache_name"]),
     ("Apache-2.0", ["apache_the_license", "apache_comply", "apache_as_is"]),
     ("GPL-3.0-only", ["gpl3_name"]),
-    ("GPL-2.0-or-later", ["gpl_free", "gpl_any_2"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl_any_3"]),
+    ("GPL-2.0-or-later", ["gpl_any_2"]),
+    ("GPL-3.0-or-later", ["gpl_any_3"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]),
     ("MPL-2.0", ["mpl_subject"]),
@@ -85,16 +85,31 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-SHORTEST = 9
+# Where a sentence may start or end: at a mark followed by white space, an empty line, or a line that
+# starts with a capital. A listed sentence may run across them, since licence texts are wrapped.
+_BREAK = r"[.;:!?]++(?=\s|$)|\n(?=[ \t\r]*+(?:\n|[ \t\r*#/-]*+\p{Lu}))"
+_MARK = "\x01"
 
-# Ends of sentences: a line that ends one, a mark followed by white space, or an empty line. Other
-# line ends stay, since licence texts are wrapped.
-_SENTENCE_END = r"[.;:!?]+(?=\s|$)\s*|\n(?=\s*\n)|\n(?=[\s*#/-]*\p{Lu})"
 
-
-def normalised(sentence: Column) -> Column:
+def _key(sentence: str) -> str:
     """Lower-case words and numbers, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
+
+def _sentences(text: Column) -> Column:
+    """The listed sentences that a text holds, in order, one character for each."""
+    codes = {_key(sentence): _code(name) for name, sentence in SENTENCES.items()}
+    marked = F.lower(F.regexp_replace(text, _BREAK, _MARK))
+    marked = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_MARK}]+", " ")
+    gap = f"[ {_MARK}]+"
+    listed = "|".join(key.replace(" ", gap) for key in sorted(codes, key=len, reverse=True))
+    found = F.regexp_extract_all(marked, F.lit(rf"(?:^|{_MARK})[ {_MARK}]*+({listed})(?= ?(?:{_MARK}|$))"), F.lit(1))
+    known = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair])
+    return F.array_join(F.transform(found, lambda sentence: known[F.regexp_replace(sentence, gap, " ")]), "")
+
+
+def _code(name: str) -> str:
+    return chr(0x4E00 + list(SENTENCES).index(name))
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -103,23 +118,12 @@ def licences(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Null and empty texts state
     nothing. Rows that repeat (the same doc_id and sentences) are counted as one document.
     """
-    spark = docs.sparkSession
-    codes = {name: chr(0x4E00 + k) for k, name in enumerate(SENTENCES)}
-    known = spark.createDataFrame([(codes[k], s) for k, s in SENTENCES.items()], "code string, sentence string")
-    # A table of fixed size: the sentences listed above.
-    known = F.broadcast(known.select("code", normalised(F.col("sentence")).alias("sentence")))
-    sentences = docs.select("doc_id", F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "sentence"))
-    # White space and marks only make a sentence longer than its listed form.
-    sentences = sentences.where(F.length("sentence") >= SHORTEST)
-    found = sentences.withColumn("sentence", normalised(F.col("sentence"))).join(known, "sentence")
-    order = F.sort_array(F.collect_set(F.struct("place", "code")))
-    order = found.groupBy("doc_id").agg(order.alias("found"))
-    # One character for each sentence, so a rule is a short pattern over the whole sequence.
-    text = F.array_join("found.code", "")
-    rules = sorted(RULES, key=lambda rule: -len(rule[1]))
-    pattern = "|".join("".join(codes[s] for s in sentences) for _, sentences in rules)
-    names = F.create_map(*[F.lit(x) for name, rule in rules for x in ("".join(codes[s] for s in rule), name)])
-    matched = order.select("doc_id", F.explode(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("rule"))
+    found = docs.select("doc_id", _sentences(F.col("text")).alias("found")).where("found != ''").distinct()
+    # A rule is a short pattern over the whole sequence.
+    rules = {"".join(map(_code, sentences)): name for name, sentences in RULES}
+    pattern = "|".join(sorted(rules, key=len, reverse=True))
+    names = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
+    matched = found.select("doc_id", F.explode(F.regexp_extract_all("found", F.lit(pattern), F.lit(0))).alias("rule"))
     return matched.groupBy("doc_id", names[F.col("rule")].alias("licence")).agg(F.count("*").alias("statements"))
 
 

@@ -25,5 +25,43 @@ def test_order_wrapping_and_odd_rows(spark):
     assert found(spark, rows) == want
 
 
+APACHE = """
+   Copyright 2020 Somebody
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+   See the License for the specific language governing permissions and
+   limitations under the License.
+"""
+GPL_2 = """
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+"""
+GPL_3 = """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+
+
+def test_headers_as_published(spark):
+    headers = {"Apache-2.0": APACHE, "GPL-2.0-or-later": GPL_2, "GPL-3.0-or-later": GPL_3}
+    rows, want = [], []
+    for k, (name, text) in enumerate(headers.items()):
+        narrow = "\n".join(text.split())
+        rows += [(3 * k, text), (3 * k + 1, text.replace("\n", "\n# ") + "\nimport os"), (3 * k + 2, narrow)]
+        want += [(3 * k + i, name, 1) for i in range(3)]
+    assert found(spark, rows) == want
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
