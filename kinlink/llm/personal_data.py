@@ -23,11 +23,13 @@ PATTERNS = (
     r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     r"[0-9](?:[ -]?[0-9])++",
     r"\+[0-9][ ().0-9-]+[0-9]",
-    # Any other identifier: a run of non-spaces with four digits in a row.
-    r"(?<!\S)(?=\S*?[0-9]{4})\S++",
+    # Any other identifier: words with digits, in groups set apart by single spaces.
+    r"(?<!\S)(?=\S*?[0-9])\S++(?: (?=\S*?[0-9])\S++)*+",
+    # The same words one by one, for groups that also hold a well-formed identifier.
+    r"(?<!\S)(?=\S*?[0-9])\S++",
 )
 # What a text must hold for a pattern to match at all; cheap to test.
-HINTS = (r"@", r"[0-9]\.[0-9]", r"[0-9][ -]?[0-9]", r"\+[0-9]", r"[0-9]{4}")
+HINTS = (r"@", r"[0-9]\.[0-9]", r"[0-9][ -]?[0-9]", r"\+[0-9]", r"[0-9]", r"[0-9]")
 ROUNDS = 3
 # A context counts once it stands before this many different identifiers, and reports what else
 # follows it when this share of them is known.
@@ -123,7 +125,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ahead = F.min(F.when(known, F.col("start"))).over(backward.rowsBetween(Window.unboundedPreceding, 0))
     found = found.withColumns({"reached": reached, "ahead": ahead})
     free = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("ahead", F.col("end")) >= F.col("end"))
-    mentions = stage(found.where(known | free).drop("reached", "ahead"), "mentions")
+    found = found.where(known | free)
+    grouped = F.max(F.when(F.col("kind") == 4, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("grouped", F.coalesce(grouped, F.lit(0)))
+    found = found.where((F.col("kind") < 5) | (F.col("grouped") <= F.col("start")))
+    found = found.withColumn("kind", F.least("kind", F.lit(4)))
+    mentions = stage(found.drop("reached", "ahead", "grouped"), "mentions")
     others = mentions.where("kind = 4").join(_trusted(mentions), "context", "left_semi")
     names = F.array(*[F.lit(k) for k in KINDS])
     columns = ["doc_id", F.get(names, F.col("kind")).alias("kind"), "start", "end", "value"]

@@ -63,5 +63,18 @@ def test_contexts_reveal_other_identifiers(spark):
     assert 51 not in got and 52 not in got
 
 
+def test_contexts_reveal_identifiers_written_in_groups(spark):
+    """All numbers are made up."""
+    rows = [(k, f"Please call me at +1 555 555 0{k:03d} soon") for k in range(30)]
+    groups = ["555 010 0199", "06 12 34 56 78", "AB-123-456"]
+    rows += [(50 + k, f"Please call me at {group} soon") for k, group in enumerate(groups)]
+    rows += [(60, "Please call me at 5550-1234x 10.0.0.1 soon"), (61, "it was sold for 12 345 coins")]
+    got = found(spark, rows)
+    for k, group in enumerate(groups):
+        assert got[50 + k] == [("other", 18, 18 + len(group))]
+    assert got[60] == [("ip", 29, 37), ("other", 18, 28)]
+    assert 61 not in got
+
+
 def test_empty_table(spark):
     assert found(spark, []) == {}
