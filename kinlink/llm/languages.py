@@ -145,7 +145,12 @@ def identify(docs: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the learned languages, all columns kept."""
+    """The rows of ``docs`` whose text is in one of the learned languages, all columns kept.
+
+    When no language was learned, every text with a letter is kept.
+    """
+    if not names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     unknown = identify(docs, names, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
     return docs.join(unknown.distinct(), "doc_id", "left_anti").select(docs.columns)
 

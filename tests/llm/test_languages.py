@@ -41,3 +41,9 @@ def test_nothing_to_learn_from(spark):
     assert names == []
     assert languages.identify(df, names, model).first()["lang_pred"] == "und"
     assert languages.identify(df.limit(0), names, model).count() == 0
+
+
+def test_keeps_lettered_texts_when_no_language_was_learned(spark):
+    rows = [(1, "text", None), (2, None, None), (3, "12 !?", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in languages.keep_identified(df, *languages.learn(df)).collect()] == [1]
