@@ -39,10 +39,10 @@ class Whitening:
 
 
 def _finite(column: str) -> Column:
+    # NaN counts as greater than infinity.
+    low, high = F.array_min(column).cast("double"), F.array_max(column).cast("double")
     infinite = F.lit(float("inf"))
-    return F.col(column).isNotNull() & F.forall(
-        column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != infinite)
-    )
+    return (low > -infinite) & (high < infinite) & ~F.exists(column, lambda x: x.isNull())
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
