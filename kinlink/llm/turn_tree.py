@@ -41,15 +41,16 @@ def _sequences(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """(conv_id, ids, sizes): the ids of each conversation's turns, end to end, and their bytes."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn_id = F.md5(F.concat(F.octet_length(role).cast("string"), F.lit(" "), role, text))
-    turns = turns.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long").alias("conv_id"), F.struct("turn", role.alias("role"), turn_id.alias("id"), F.octet_length(text).alias("size")).alias("turn")
-    )
+    turn = F.struct("turn", role.alias("role"), turn_id.alias("id"), F.octet_length(text).alias("size"))
+    turns = turns.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn"))
     rows = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     rows = rows.select("conv_id", F.unhex(F.array_join("turns.id", "")).alias("ids"), F.col("turns.size").alias("sizes"))
     if conversations is not None:
-        silent = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id IS NOT NULL").distinct()
-        silent = silent.join(rows, "conv_id", "left_anti")
-        rows = rows.union(silent.select("conv_id", F.lit(b"").alias("ids"), F.array().cast("array<int>").alias("sizes")))
+        listed = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id IS NOT NULL").distinct()
+        nothing = F.array().cast("array<int>")
+        rows = rows.join(listed, "conv_id", "full").select(
+            "conv_id", F.coalesce("ids", F.lit(b"")).alias("ids"), F.coalesce("sizes", nothing).alias("sizes")
+        )
     return rows
 
 
