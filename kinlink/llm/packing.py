@@ -29,7 +29,8 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces packed together in one task; more pieces make more tasks.
 PIECES_PER_TASK = 400_000
-KNOWN_WORDS = 1_000_000
+# Words whose ids a Python worker remembers after its task; about 300 bytes each.
+KNOWN_WORDS = 300_000
 TEXTS_AT_ONCE = 500
 
 
@@ -47,6 +48,7 @@ class Encoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes | None] = {}
+        self.earlier: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         # The batch call works out no character offsets, which are not needed here.
@@ -70,9 +72,12 @@ class Encoder:
         words = parted.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         codes = words.indices.to_numpy().copy()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
+        if len(self.known) > KNOWN_WORDS // 2:
+            # Words that came up since the last time stay; the others are forgotten.
+            self.known, self.earlier = {}, self.known
+        missing = [w for w in distinct if w not in self.known]
+        self.known.update([(w, self.earlier[w]) for w in missing if w in self.earlier])
+        new = [w for w in missing if w not in self.earlier]
         if new:
             self._learn(new)
         found = [self.known[w] for w in distinct]
