@@ -15,6 +15,7 @@ Spark chooses how to join the keyed rows with the sizes of the large keys.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -119,31 +120,55 @@ def _group_predicate(group: Sequence[BlockingRule], a: Side, b: Side) -> Column
     return out
 
 
-def _pair_join(records, rules, id_col, tile_rows):
-    """The tiled self-join of one or more rules: (joined rows, groups, left side, right side)."""
-    groups = _groups(rules)
-    all_fields = sorted({f for r in rules for f in r.fields})
-    parts = []
-    for gi, group in enumerate(groups):
-        used = sorted({f for r in group for f in r.fields})
-        k = _keyed(records, group, used, id_col)
-        k = k.select(
-            F.lit(gi).alias("g"), "k", "id",
-            *[F.col(f) if f in used else F.lit(None).cast("string").alias(f) for f in all_fields],
-        )
-        parts.append(k)
-    keyed = parts[0]
-    for p in parts[1:]:
-        keyed = keyed.unionByName(p)
-    t = _tiled(keyed.dropDuplicates(), tile_rows)
-    left, right = t.alias("l"), t.alias("r")
+def _eligible(group: Sequence[BlockingRule], side: Side) -> Column | None:
+    """Whether a row may pair under any rule of the group; None when every row may."""
+    if any(r.eligible is None for r in group):
+        return None
+    return functools.reduce(Column.__or__, [r.eligible(side) for r in group])
 
-    def a(f: str) -> Column:
-        return F.col(f"l.{f}")
 
-    def b(f: str) -> Column:
-        return F.col(f"r.{f}")
+def _keyed_groups(records: DataFrame, groups: Sequence[Sequence[BlockingRule]], id_col: str) -> DataFrame:
+    """(g, k, id, fields...): the distinct keyed rows of all groups, with a group number ``g``.
+
+    Groups with one key per row are read off the records in a single scan, one row for each key.
+    """
+    fields = sorted({f for group in groups for r in group for f in r.fields})
+    kinds = {f: records.schema[f].dataType for f in fields}
+    parts, cells = [], []
+    for g, group in enumerate(groups):
+        used = {f for r in group for f in r.fields}
+        own = [F.col(f) if f in used else F.lit(None).cast(kinds[f]).alias(f) for f in fields]
+        if group[0].keys is None:
+            key, allowed = group[0].key(), _eligible(group, F.col)
+            cells.append([F.lit(g), key if allowed is None else F.when(allowed, key), *own])
+        else:
+            parts.append(_keyed(records, group, sorted(used), id_col).select(F.lit(g).alias("g"), "k", "id", *own))
+    if cells:
+        rows = F.stack(F.lit(len(cells)), *[c for row in cells for c in row]).alias("g", "k", *fields)
+        rows = records.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), rows)
+        parts.append(rows.where("k IS NOT NULL").select("g", "k", "id", *fields))
+    return functools.reduce(DataFrame.union, parts).dropDuplicates()
+
+
+def _side(name: str) -> Side:
+    return lambda f: F.col(f"{name}.{f}")
+
+
+def _qualifying(cond: Column, groups: Sequence[Sequence[BlockingRule]], a: Side, b: Side) -> Column:
+    """``cond``, and for groups that have predicates or filters, that the pair meets one of them."""
+    preds = [(g, _group_predicate(group, a, b)) for g, group in enumerate(groups)]
+    choice = None
+    for g, p in preds:
+        if p is not None:
+            choice = F.when(a("g") == g, p) if choice is None else choice.when(a("g") == g, p)
+    return cond if choice is None else cond & F.coalesce(choice.otherwise(F.lit(True)), F.lit(False))
+
 
+def _pair_join(records, rules, id_col, tile_rows):
+    """The tiled self-join of one or more rules: (joined rows, groups, left side, right side)."""
+    groups = _groups(rules)
+    t = _tiled(_keyed_groups(records, groups, id_col), tile_rows)
+    a, b = _side("l"), _side("r")
     cond = (
         (a("g") == b("g"))
         & (a("k") == b("k"))
@@ -152,14 +177,39 @@ def _pair_join(records, rules, id_col, tile_rows):
         & (a("id") < b("id"))
         & ((a("c") != b("c")) | (a("lo") == a("hi")))
     )
-    preds = [(gi, _group_predicate(group, a, b)) for gi, group in enumerate(groups)]
-    preds = [(gi, p) for gi, p in preds if p is not None]
-    if preds:
-        choice = None
-        for gi, p in preds:
-            choice = F.when(a("g") == gi, p) if choice is None else choice.when(a("g") == gi, p)
-        cond = cond & F.coalesce(choice.otherwise(F.lit(True)), F.lit(False))
-    return left.join(right, cond, "inner"), groups, a, b
+    return t.alias("l").join(t.alias("r"), _qualifying(cond, groups, a, b), "inner"), groups, a, b
+
+
+def _touched_join(records, rules, touched, id_col, tile_rows):
+    """As ``_pair_join``, for pairs with a ``touched`` record only: touched rows meet all rows.
+
+    A key without touched rows is left out before the join. Of the others, the touched rows and all
+    rows are each cut into chunks, and every chunk of the one meets every chunk of the other.
+    """
+    groups = _groups(rules)
+    ids = touched.select(F.col(id_col).alias("id"), F.lit(True).alias("touched")).distinct()
+    rows = _keyed_groups(records, groups, id_col).join(ids, "id", "left")
+    sizes = rows.groupBy("g", "k").agg(F.count("*").alias("n"), F.count("touched").alias("m")).where("m > 0")
+    chunks = [F.ceil(F.col(c) / F.lit(tile_rows)).cast("int").alias(f"{c}_chunks") for c in ("n", "m")]
+    rows = rows.join(sizes.select("g", "k", *chunks), ["g", "k"])
+
+    def cut(df: DataFrame, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(other)
+        return df.select("*", F.pmod(F.xxhash64("id"), F.col(f"{own}_chunks")).cast("int").alias(own), every)
+
+    new, every = _side("new"), _side("every")
+    cond = functools.reduce(Column.__and__, [new(c) == every(c) for c in ("g", "k", "n", "m")])
+    cond = cond & (new("id") != every("id")) & (every("touched").isNull() | (new("id") < every("id")))
+    smaller = new("id") < every("id")
+
+    def a(f: str) -> Column:
+        return F.when(smaller, new(f)).otherwise(every(f))
+
+    def b(f: str) -> Column:
+        return F.when(smaller, every(f)).otherwise(new(f))
+
+    left, right = cut(rows.where("touched"), "m", "n").alias("new"), cut(rows, "n", "m").alias("every")
+    return left.join(right, _qualifying(cond, groups, a, b), "inner"), groups, a, b
 
 
 def candidate_pairs(
@@ -180,9 +230,8 @@ def candidate_pairs(
     return joined.select(a("id").alias("id1"), b("id").alias("id2"))
 
 
-def _tagged(records: DataFrame, rules: Sequence[BlockingRule], id_col: str, tile_rows: int) -> DataFrame:
-    """(blocker, id1, id2) of several rules from one join, before removing repeats."""
-    joined, groups, a, b = _pair_join(records, list(rules), id_col, tile_rows)
+def _tagged(joined: DataFrame, groups: Sequence[Sequence[BlockingRule]], a: Side, b: Side) -> DataFrame:
+    """(blocker, id1, id2) of the rules that each joined pair meets, before removing repeats."""
     tags = None
     for gi, group in enumerate(groups):
         names = []
@@ -208,7 +257,21 @@ def tagged_pairs(
 
     Equals the union of ``block`` over the rules, one row per rule and distinct pair.
     """
-    return _tagged(records, rules, id_col, tile_rows).distinct()
+    return _tagged(*_pair_join(records, list(rules), id_col, tile_rows)).distinct()
+
+
+def touched_pairs(
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    touched: DataFrame,
+    id_col: str = "record_id",
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """The rows of ``tagged_pairs`` with at least one id of ``touched``, without pairing the others.
+
+    This is what changes in the candidates when the records of ``touched`` are new or have changed.
+    """
+    return _tagged(*_touched_join(records, list(rules), touched, id_col, tile_rows)).distinct()
 
 
 def rule_overlap(
@@ -222,7 +285,7 @@ def rule_overlap(
     Each pair is reduced to the set of rules it meets, and equal sets are counted, so what is
     compared is a small table of rule sets. Rules that share nothing are listed too.
     """
-    met = _tagged(records, rules, id_col, tile_rows).groupBy("id1", "id2")
+    met = _tagged(*_pair_join(records, list(rules), id_col, tile_rows)).groupBy("id1", "id2")
     met = met.agg(F.sort_array(F.collect_set("blocker")).alias("met"))
     one = F.explode("met").alias("blocker1")
     both = met.groupBy("met").agg(F.count("*").alias("n")).select("met", "n", one)

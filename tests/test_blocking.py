@@ -139,3 +139,14 @@ def test_custom_rule_on_any_id_column(spark):
     )
     pairs = {(r.id1, r.id2) for r in blocking.block(df, AREA_YEAR_FIRST, id_col="person").collect()}
     assert pairs == {("a", "b")}
+
+
+def test_touched_pairs_are_those_of_a_full_run(spark, odd):
+    recs = spark.read.parquet(f"{odd}/patients.parquet")
+    touched = recs.where("record_id LIKE '%7__'").select("record_id")
+    rules = list(RULES.values())
+    full = blocking.tagged_pairs(recs, rules).where("id1 LIKE '%7__' OR id2 LIKE '%7__'")
+    for tile_rows in (blocking.TILE_ROWS, 3):
+        got = blocking.touched_pairs(recs, rules, touched, tile_rows=tile_rows)
+        assert got.count() == full.count() > 0
+        assert full.exceptAll(got).isEmpty()
