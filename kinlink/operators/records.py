@@ -60,12 +60,21 @@ def _differs(c: str) -> Column:
     )
 
 
-def versions_by_id(records: DataFrame) -> DataFrame:
-    """Per record_id: versions (distinct rows), rows, and per column min, max and NULL count.
+def conflicting_ids(records: DataFrame) -> DataFrame:
+    """(record_id) of the ids that come with two or more different rows.
 
-    Exact repeats collapse in a first aggregation (combined before the shuffle), so a large
-    group of copies costs no more than one row per map task.
+    Rows are told apart by a 128-bit hash, so only ids and hashes are shuffled.
     """
+    cells = [*RECORD_COLUMNS, *[F.col(c).isNull() for c in RECORD_COLUMNS]]
+    digest = F.struct(F.xxhash64(*cells).alias("a"), F.xxhash64(F.lit(1), *cells).alias("b"))
+    found = records.select("record_id", digest.alias("digest")).groupBy("record_id")
+    found = found.agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    return found.where("low != high").select("record_id")
+
+
+def versions_by_id(records: DataFrame) -> DataFrame:
+    """Per conflicting record_id: versions (distinct rows), rows, and per column min, max and NULL count."""
+    records = records.join(conflicting_ids(records), "record_id", "left_semi")
     distinct_rows = records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     aggs = [F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")]
     for c in RECORD_FIELDS:
@@ -79,7 +88,7 @@ def versions_by_id(records: DataFrame) -> DataFrame:
 
 def record_id_conflicts(records: DataFrame) -> DataFrame:
     """Record ids that arrive with two or more different versions, and the fields that differ."""
-    v = versions_by_id(records).where(F.col("versions") > 1)
+    v = versions_by_id(records)
     fields = F.array_compact(F.array(*[F.when(_differs(c), F.lit(c)) for c in RECORD_FIELDS]))
     return v.select(
         "record_id",
@@ -90,18 +99,7 @@ def record_id_conflicts(records: DataFrame) -> DataFrame:
 
 
 def accepted_and_quarantined(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ids into accepted records (one version) and quarantined ids (several versions).
-
-    An accepted id has one version, so each column's min is its value (NULL when NULL).
-    """
-    v = versions_by_id(records)
-    accepted = v.where(F.col("versions") == 1).select(
-        "record_id", *[F.col(f"{c}__min").alias(c) for c in RECORD_FIELDS]
-    )
-    quarantined = v.where(F.col("versions") > 1).select(
-        "record_id",
-        F.lit("conflicting_versions").alias("reason"),
-        F.col("versions").cast("bigint").alias("versions"),
-        F.col("rows").cast("bigint").alias("rows"),
-    )
-    return accepted, quarantined
+    """Split ids into accepted records (one version) and quarantined ids (several versions)."""
+    accepted = records.join(conflicting_ids(records), "record_id", "left_anti").select(*RECORD_COLUMNS).distinct()
+    rows = records.select("record_id").join(conflicting_ids(records), "record_id", "left_semi")
+    return accepted, rows.distinct().withColumn("reason", F.lit("conflicting_versions"))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink import schemas
-from kinlink.functions.standardize import clean_ssn
+from kinlink.operators import blocking
 from kinlink.operators.labels import OVERRIDE_SUFFIX
-from kinlink.operators.records import accepted_and_quarantined
-from kinlink.streaming.upsert import batch_writer, current, run_to_end
+from kinlink.operators.records import conflicting_ids
+from kinlink.operators.rules import RULES
+from kinlink.streaming.upsert import ROWS, batch_writer, before, current, merge_parts, run_to_end, unseen
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
@@ -36,28 +37,32 @@ def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "update"):
 def stream_ingest_records(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Upsert records by id as files arrive; an id seen with two different rows is quarantined for good.
 
-    Merge on read: each micro-batch stores its distinct rows under its own batch folder
-    (overwritten on replay, so a restart applies it exactly once), and the records table and
-    quarantine are the versions of each id over all stored rows: one version is accepted, two
-    or more quarantine the id. The result does not depend on file order or batching.
-    Returns (records, quarantine) as they stand after the stream.
+    Three tables are kept, with a folder for each micro-batch that is overwritten when it is repeated:
+    ``versions`` holds every distinct row once, and ``quarantine`` all rows of conflicting ids with the
+    reason. The records table is what ``versions`` holds of other ids. The result does not depend on
+    file order or batching. Returns (records, quarantine) as they stand after the stream.
     """
-    raw = _stream(spark, source, schemas.RECORDS, files_per_batch)
-    rows_path = f"{state}/rows"
-
-    def store_batch(df: DataFrame, batch_id: int) -> None:
-        df.distinct().write.mode("overwrite").parquet(f"{rows_path}/micro_batch={batch_id}")
+    versions, quarantine = f"{state}/versions", f"{state}/quarantine"
+    reasoned = f"{ROWS}, reason string"
+
+    def take_in(df: DataFrame, batch_id: int) -> None:
+        merge_parts(spark, versions, ROWS, batch_id)
+        merge_parts(spark, quarantine, reasoned, batch_id)
+        seen = before(spark, versions, ROWS, batch_id).drop("micro_batch")
+        batch_writer(versions)(unseen(df.distinct(), seen, "record_id"), batch_id)
+        fresh = spark.read.schema(df.schema).parquet(f"{versions}/micro_batch={batch_id}")
+        rows = seen.join(fresh.select("record_id").distinct(), "record_id", "left_semi").select(fresh.columns).union(fresh)
+        rows = rows.join(conflicting_ids(rows), "record_id", "left_semi")
+        held = before(spark, quarantine, reasoned, batch_id).select(rows.columns)
+        rows = unseen(rows.select(fresh.columns), held.select(fresh.columns), "record_id")
+        batch_writer(quarantine)(rows.withColumn("reason", F.lit("conflicting_versions")), batch_id)
 
-    q = (
-        raw.writeStream.option("checkpointLocation", f"{state}/_checkpoint_rows")
-        .foreachBatch(store_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    stored = spark.read.parquet(rows_path).select(*schemas.RECORD_COLUMNS)
-    accepted, quarantined = accepted_and_quarantined(stored)
-    return accepted.select(*schemas.RECORD_COLUMNS), quarantined.select("record_id", "reason")
+    raw = _stream(spark, source, schemas.RECORDS, files_per_batch)
+    raw = raw.writeStream.option("checkpointLocation", f"{state}/_checkpoint_rows")
+    run_to_end(raw.foreachBatch(take_in).trigger(availableNow=True).start())
+    held = before(spark, quarantine, reasoned).drop("micro_batch")
+    records = before(spark, versions, ROWS).join(held.select("record_id").distinct(), "record_id", "left_anti")
+    return records.select(*schemas.RECORD_COLUMNS), held
 
 
 def stream_label_events(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -101,30 +106,33 @@ def stream_batch_summary(spark: SparkSession, source: str, state: str, files_per
         "batch", F.col("valid").cast("bigint").alias("valid"), F.col("total").cast("bigint").alias("total"), "latest")
 
 
-def stream_block_new_records(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:
-    """Pair each arriving record with all earlier ones under the cleaned-SSN rule, appending each pair once.
+def stream_block_new_records(
+    spark: SparkSession, source: str, state: str, files_per_batch: int = 1,
+    rule: blocking.BlockingRule = RULES["block_ssn_clean"],
+) -> DataFrame:
+    """Pair each arriving record with all earlier ones under one rule, appending each pair once.
 
-    Keyed rows are kept as join state on both sides of a stream-stream self-join, so a new row
-    meets every earlier row with its key; each distinct pair is kept once by a de-duplicating
-    state keyed on the pair.
+    The rows seen so far are kept as a table, not in a state store, and arriving rows are joined to
+    them like any other candidates: a key that very many records share is spread over many tasks.
+    Returns all pairs (blocker, id1, id2) found so far.
     """
+    seen, found = f"{state}/versions", f"{state}/candidates"
+    pairs = "blocker string, id1 string, id2 string"
+
+    def take_in(df: DataFrame, batch_id: int) -> None:
+        merge_parts(spark, seen, ROWS, batch_id)
+        merge_parts(spark, found, pairs, batch_id)
+        earlier = before(spark, seen, ROWS, batch_id).drop("micro_batch")
+        batch_writer(seen)(unseen(df.distinct(), earlier, "record_id"), batch_id)
+        fresh = spark.read.schema(df.schema).parquet(f"{seen}/micro_batch={batch_id}")
+        new = blocking.touched_pairs(earlier.union(fresh), [rule], fresh)
+        known = before(spark, found, pairs, batch_id)
+        batch_writer(found)(new.join(known, ["blocker", "id1", "id2"], "left_anti"), batch_id)
+
     raw = _stream(spark, source, schemas.RECORDS, files_per_batch)
-    keyed = raw.select(clean_ssn("ssn").alias("k"), F.col("record_id").alias("id")).where(
-        F.col("k").isNotNull() & F.col("id").isNotNull())
-    a, b = keyed.alias("a"), keyed.alias("b")
-    pairs = a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.id") < F.col("b.id"))).select(
-        F.col("a.id").alias("id1"), F.col("b.id").alias("id2"))
-    new_pairs = pairs.dropDuplicates(["id1", "id2"]).select(F.lit("SSNClean").alias("blocker"), "id1", "id2")
-    q = (
-        new_pairs.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state}/candidates")
-        .option("checkpointLocation", f"{state}/_checkpoint_candidates")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return spark.read.schema("blocker string, id1 string, id2 string").parquet(f"{state}/candidates")
+    raw = raw.writeStream.option("checkpointLocation", f"{state}/_checkpoint_candidates")
+    run_to_end(raw.foreachBatch(take_in).trigger(availableNow=True).start())
+    return before(spark, found, pairs).drop("micro_batch")
 
 
 def stream_dispute_queue(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kinlink.operators import blocking, labels as L
 from kinlink.operators.rules import RULES
 from kinlink.streaming import jobs as S
+from kinlink.streaming import upsert
 
 
 def _same(a, b):
@@ -44,6 +45,16 @@ def test_label_log_resumes_after_restart(spark, odd, scratch):
     assert log.count() == events.dropDuplicates(["batch", "id1", "id2", "ts"]).count()
 
 
+def test_merged_parts_change_nothing(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_AFTER", 2)
+    recs = spark.read.parquet(os.path.join(odd, "patients.parquet"))
+    src, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    recs.repartition(4).write.parquet(src)
+    got = S.stream_block_new_records(spark, src, state)
+    assert os.listdir(f"{state}/versions-merged") == ["before=2"]
+    assert _same(got, blocking.block(recs, RULES["block_ssn_clean"]))
+
+
 def test_ingest_resumes_and_quarantines_late_conflicts(spark, odd, scratch):
     from kinlink.operators.records import accepted_and_quarantined
 
@@ -53,9 +64,9 @@ def test_ingest_resumes_and_quarantines_late_conflicts(spark, odd, scratch):
     S.stream_ingest_records(spark, src, state)
     rest.repartition(2).write.mode("append").parquet(src)
     got, quarantined = S.stream_ingest_records(spark, src, state)
-    want, want_q = accepted_and_quarantined(recs)
+    want, ids = accepted_and_quarantined(recs)
     assert _same(got, want)
-    assert _same(quarantined, want_q.select("record_id", "reason"))
+    assert not ids.isEmpty() and _same(quarantined, recs.distinct().join(ids, "record_id"))
 
 
 def test_dispute_queue_resumes_with_overrides_in_any_order(spark, odd, scratch):
