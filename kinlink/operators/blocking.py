@@ -339,10 +339,14 @@ def block_size_profile(
     rules are counted in one aggregation over their tagged key assignments (combined before the
     shuffle), then one row per rule.
     """
-    parts = [keyed_rows(records, r, id_col).select(F.lit(r.name).alias("blocker"), "k") for r in rules]
-    assigned = parts[0]
-    for p in parts[1:]:
-        assigned = assigned.unionByName(p)
+    one = [r for r in rules if r.keys is None]
+    parts = [keyed_rows(records, r, id_col).select(F.lit(r.name).alias("blocker"), "k") for r in rules if r.keys is not None]
+    if one:
+        # All rules with one key per row are read off the records in a single scan.
+        cells = [c for r in one for c in (F.lit(r.name), F.when(r.eligible(F.col), r.key()) if r.eligible else r.key())]
+        rows = records.where(F.col(id_col).isNotNull()).select(F.stack(F.lit(len(one)), *cells).alias("blocker", "k"))
+        parts.append(rows.where("k IS NOT NULL"))
+    assigned = functools.reduce(DataFrame.union, parts)
     groups = assigned.groupBy("blocker", "k").agg(F.count(F.lit(1)).alias("n"))
     stats = groups.groupBy("blocker").agg(
         F.count(F.lit(1)).alias("keys"),

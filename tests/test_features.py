@@ -48,3 +48,34 @@ def test_gaps_and_overlap(spark):
     sets = spark.createDataFrame([(["x", "y"], ["y"]), (["x"], []), ([], [])], "a array<string>, b array<string>")
     j = [r.j for r in sets.select(D.jaccard(F.col("a"), F.col("b"), FE.PHONES_BOTH_EMPTY).alias("j")).collect()]
     assert j == [0.5, 0.0, 2.0]
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_own_feature_set(spark, odd):
+    """A feature set registered by name gives its own columns, for every combination of versions."""
+    people = {}
+    for r in P.distinct_records(spark, odd).select("record_id", "first_name", "last_name", "dob", "ssn").collect():
+        people.setdefault(r.record_id, []).append(r)
+
+    def compared(a, b):
+        names = [" ".join(n for n in (r.first_name, r.last_name) if n is not None) for r in (a, b)]
+        differing = 11 if a.dob is None or b.dob is None else min(10, sum(x != y for x, y in zip(a.dob, b.dob)))
+        return min(20, _edits(*names)), differing, float(not a.ssn or not b.ssn)
+
+    pairs = {(r.id1, r.id2) for r in P.read_table(spark, odd, "sampled_pairs").collect()}
+    want = [(i, j, *compared(a, b)) for i, j in pairs for a in people.get(i, []) for b in people.get(j, [])]
+    own = P.features_custom(spark, odd)
+    assert own.columns == ["id1", "id2", *P.NAMES_AND_CONTACT]
+    assert sorted(map(tuple, own.select("id1", "id2", "name_lev", "dob_ham", "ssn_missing").collect())) == sorted(want)
+    phones = P.pair_features(spark, odd).select("id1", "id2", "phone_jaccard")
+    assert own.select("id1", "id2", "phone_jaccard").exceptAll(phones).isEmpty()
+    with pytest.raises(KeyError):
+        FE.feature_set("never registered")
