@@ -130,15 +130,17 @@ def _eligible(group: Sequence[BlockingRule], side: Side) -> Column | None:
 def _keyed_groups(records: DataFrame, groups: Sequence[Sequence[BlockingRule]], id_col: str) -> DataFrame:
     """(g, k, id, fields...): the distinct keyed rows of all groups, with a group number ``g``.
 
-    Groups with one key per row are read off the records in a single scan, one row for each key.
+    Groups with one key per row are read off the records in a single scan, one row for each key. One
+    group alone is read plainly, so that its filters reach the scan.
     """
+    together = sum(group[0].keys is None for group in groups) > 1
     fields = sorted({f for group in groups for r in group for f in r.fields})
     kinds = {f: records.schema[f].dataType for f in fields}
     parts, cells = [], []
     for g, group in enumerate(groups):
         used = {f for r in group for f in r.fields}
         own = [F.col(f) if f in used else F.lit(None).cast(kinds[f]).alias(f) for f in fields]
-        if group[0].keys is None:
+        if group[0].keys is None and together:
             key, allowed = group[0].key(), _eligible(group, F.col)
             cells.append([F.lit(g), key if allowed is None else F.when(allowed, key), *own])
         else:
