@@ -11,6 +11,9 @@ the record id, and the join runs on (key, lower chunk, upper chunk). Every tile
 most ``2 * tile_rows`` rows, every pair of the key lies in exactly one tile, and the tiles of
 one key spread over many tasks. Every key above ``tile_rows`` is split, however many there are;
 Spark chooses how to join the keyed rows with the sizes of the large keys.
+
+Rules that only keep pairs with close fields do not need all pairs of a large key. When such a rule
+runs by itself, those keys are searched by the values of the fields instead.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.operators.close_pairs import close_join
 from kinlink.sources.staging import stage
 
 Side = Callable[[str], Column]
@@ -42,6 +46,8 @@ class BlockingRule:
     eligible:  an optional row filter, a function of one side (``s("first_name").isNotNull()``).
     key_name:  names the key definition; rules with the same key_name and key share one join
                when several rules run together.
+    close:     fields, the most telling first, that the predicate wants within a number of edits
+               or missing on one side: ``(("ssn", 2), ("last_name", 2))``.
     """
 
     name: str
@@ -51,6 +57,7 @@ class BlockingRule:
     predicate: Callable[[Side, Side], Column] | None = None
     eligible: Callable[[Side], Column] | None = None
     key_name: str | None = None
+    close: tuple[tuple[str, int], ...] = ()
 
     def __post_init__(self) -> None:
         if (self.key is None) == (self.keys is None):
@@ -182,6 +189,24 @@ def _pair_join(records, rules, id_col, tile_rows):
     return t.alias("l").join(t.alias("r"), _qualifying(cond, groups, a, b), "inner"), groups, a, b
 
 
+def _close_pairs(records: DataFrame, rule: BlockingRule, id_col: str, tile_rows: int) -> DataFrame:
+    """(id1, id2) of a rule with ``close`` fields; keys above ``tile_rows`` are searched by those."""
+    groups = [[rule]]
+    keyed = _keyed_groups(records, groups, id_col)
+    large = keyed.groupBy("k").agg(F.count("*").alias("n")).where(F.col("n") > tile_rows).select("k")
+    large = stage(keyed.join(large, "k", "left_semi"), "large_blocks")
+    a, b = _side("l"), _side("r")
+    if not large.isEmpty():
+        keyed = keyed.join(large.select("k").distinct(), "k", "left_anti")
+    same = (a("k") == b("k")) & (a("id") < b("id"))
+    pairs = keyed.alias("l").join(keyed.alias("r"), _qualifying(same, groups, a, b))
+    pairs = pairs.select(a("id").alias("id1"), b("id").alias("id2"))
+    if large.isEmpty():
+        return pairs
+    found = close_join(large, rule.close, _qualifying(F.lit(True), groups, a, b), tile_rows)
+    return pairs.union(found.select(a("id"), b("id")))
+
+
 def _touched_join(records, rules, touched, id_col, tile_rows):
     """As ``_pair_join``, for pairs with a ``touched`` record only: touched rows meet all rows.
 
@@ -228,6 +253,8 @@ def candidate_pairs(
     """
     if isinstance(rules, BlockingRule):
         rules = [rules]
+    if len(rules) == 1 and rules[0].close:
+        return _close_pairs(records, rules[0], id_col, tile_rows)
     joined, _, a, b = _pair_join(records, list(rules), id_col, tile_rows)
     return joined.select(a("id").alias("id1"), b("id").alias("id2"))
 

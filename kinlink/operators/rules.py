@@ -95,6 +95,7 @@ RULES: dict[str, BlockingRule] = {
         key_name="dob",
         fields=("first_name", "last_name", "ssn"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn"), 3),
+        close=(("ssn", 3), ("last_name", 3), ("first_name", 3)),
     ),
     "block_first_dob_similar": BlockingRule(
         "FirstDOBSimilar",
@@ -105,6 +106,7 @@ RULES: dict[str, BlockingRule] = {
         predicate=lambda a, b: (a("first_name") != b("first_name"))
         & edit_within(a("first_name"), b("first_name"), 2)
         & edit_within_or_missing(a("ssn"), b("ssn"), 2),
+        close=(("ssn", 2), ("first_name", 2)),
     ),
     "block_name_dob": BlockingRule(
         "NameDOB",
@@ -155,6 +157,7 @@ RULES: dict[str, BlockingRule] = {
         key_name="maiden",
         fields=("first_name", "last_name", "ssn"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn"), 2),
+        close=(("ssn", 2), ("last_name", 2), ("first_name", 2)),
     ),
     "block_maiden_filtered2": BlockingRule(
         "MothersMaidenNameFiltered2",
@@ -162,6 +165,7 @@ RULES: dict[str, BlockingRule] = {
         key_name="maiden",
         fields=("first_name", "last_name", "ssn", "dob"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn", "dob"), 2),
+        close=(("ssn", 2), ("dob", 2), ("last_name", 2), ("first_name", 2)),
     ),
 }
 
