@@ -13,7 +13,7 @@ one key spread over many tasks. Every key above ``tile_rows`` is split, however
 Spark chooses how to join the keyed rows with the sizes of the large keys.
 
 Rules that only keep pairs with close fields do not need all pairs of a large key. When such a rule
-runs by itself, those keys are searched by the values of the fields instead.
+runs by itself, its largest keys are searched by the values of the fields instead.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from kinlink.sources.staging import stage
 Side = Callable[[str], Column]
 
 TILE_ROWS = 1024
+# Keys with more rows than this many tiles hold are worth searching by close fields; below, comparing
+# all pairs takes less time. Both ways find the same pairs.
+SEARCHED_TILES = 16
 
 
 @dataclass(frozen=True)
@@ -173,10 +176,14 @@ def _qualifying(cond: Column, groups: Sequence[Sequence[BlockingRule]], a: Side,
     return cond if choice is None else cond & F.coalesce(choice.otherwise(F.lit(True)), F.lit(False))
 
 
-def _pair_join(records, rules, id_col, tile_rows):
-    """The tiled self-join of one or more rules: (joined rows, groups, left side, right side)."""
+def _pair_join(records, rules, id_col, tile_rows, without=None):
+    """The tiled self-join of one or more rules: (joined rows, groups, left side, right side).
+
+    Keys ``k`` of the table ``without`` are left out.
+    """
     groups = _groups(rules)
-    t = _tiled(_keyed_groups(records, groups, id_col), tile_rows)
+    keyed = _keyed_groups(records, groups, id_col)
+    t = _tiled(keyed if without is None else keyed.join(without, "k", "left_anti"), tile_rows)
     a, b = _side("l"), _side("r")
     cond = (
         (a("g") == b("g"))
@@ -189,21 +196,18 @@ def _pair_join(records, rules, id_col, tile_rows):
     return t.alias("l").join(t.alias("r"), _qualifying(cond, groups, a, b), "inner"), groups, a, b
 
 
-def _close_pairs(records: DataFrame, rule: BlockingRule, id_col: str, tile_rows: int) -> DataFrame:
-    """(id1, id2) of a rule with ``close`` fields; keys above ``tile_rows`` are searched by those."""
-    groups = [[rule]]
-    keyed = _keyed_groups(records, groups, id_col)
-    large = keyed.groupBy("k").agg(F.count("*").alias("n")).where(F.col("n") > tile_rows).select("k")
-    large = stage(keyed.join(large, "k", "left_semi"), "large_blocks")
-    a, b = _side("l"), _side("r")
-    if not large.isEmpty():
-        keyed = keyed.join(large.select("k").distinct(), "k", "left_anti")
-    same = (a("k") == b("k")) & (a("id") < b("id"))
-    pairs = keyed.alias("l").join(keyed.alias("r"), _qualifying(same, groups, a, b))
-    pairs = pairs.select(a("id").alias("id1"), b("id").alias("id2"))
-    if large.isEmpty():
+def _searched_pairs(records: DataFrame, rule: BlockingRule, id_col: str, tile_rows: int) -> DataFrame:
+    """(id1, id2) of a rule with ``close`` fields: its largest keys are searched by those."""
+    keyed = _keyed_groups(records, [[rule]], id_col)
+    sizes = keyed.groupBy("k").agg(F.count("*").alias("n"))
+    large = stage(sizes.where(F.col("n") > SEARCHED_TILES * tile_rows).select("k"), "large_keys")
+    some = not large.isEmpty()
+    joined, groups, a, b = _pair_join(records, [rule], id_col, tile_rows, large if some else None)
+    pairs = joined.select(a("id").alias("id1"), b("id").alias("id2"))
+    if not some:
         return pairs
-    found = close_join(large, rule.close, _qualifying(F.lit(True), groups, a, b), tile_rows)
+    rows = stage(keyed.join(large, "k", "left_semi"), "large_blocks")
+    found = close_join(rows, rule.close, _qualifying(F.lit(True), groups, a, b), tile_rows)
     return pairs.union(found.select(a("id"), b("id")))
 
 
@@ -254,7 +258,7 @@ def candidate_pairs(
     if isinstance(rules, BlockingRule):
         rules = [rules]
     if len(rules) == 1 and rules[0].close:
-        return _close_pairs(records, rules[0], id_col, tile_rows)
+        return _searched_pairs(records, rules[0], id_col, tile_rows)
     joined, _, a, b = _pair_join(records, list(rules), id_col, tile_rows)
     return joined.select(a("id").alias("id1"), b("id").alias("id2"))
 

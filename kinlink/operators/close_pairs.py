@@ -3,8 +3,8 @@
 Some rules want every one of several fields to be within a few edits, or missing on one side. In a
 large block (a placeholder birth date), few pairs are like that. They are looked up by the first
 field that both records have: its different values are compared once, however many records share
-them, and only those that keep a common part after a few deletions. Records then meet those with a
-close value. What is missing where is part of the lookup, so that a record without the first field
+them, and records then meet those with a close value. Values of the most telling field are only
+compared if they keep a common part after a few deletions. What is missing where is part of the lookup, so that a record without the first field
 only meets others by the next one, and records with no field in common all meet.
 """
 
@@ -58,24 +58,31 @@ def _entries(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.select("*", F.explode(F.array(*entries)).alias("e")).where("e.value IS NOT NULL").select("*", "e.*").drop("e")
 
 
-def _close_values(values: DataFrame, edits: Sequence[int]) -> DataFrame:
-    """(k, field, value, other): the values of a block that are within the edits allowed, both ways round."""
-    parts = functools.reduce(
-        DataFrame.union,
-        [
-            values.where(F.col("field") == n).select("k", "field", "value", F.explode(common_parts(F.col("value"), e)).alias("p"))
-            for n, e in enumerate(edits)
-        ],
-    ).select("k", "field", "value", "p.*")
-    close = functools.reduce(
-        lambda otherwise, n: F.when(F.col("field") == n, F.levenshtein("value", "other", edits[n]) >= 0).otherwise(otherwise),
-        range(len(edits)),
-        F.lit(False),
-    )
+def _close_values(sizes: DataFrame, edits: Sequence[int], tile_rows: int) -> DataFrame:
+    """(k, field, value, other): the values of a block that are within the edits allowed, both ways round.
+
+    Values of the first field are looked up by their common parts. Further fields only count for
+    records that lack an earlier one: their values are compared with all others of the field.
+    """
+    values = sizes.groupBy("k", "field", "value").agg(F.expr("min(has + 1 - shiftleft(1, field)) AS gap"))
+    parts = values.where("field = 0").select("k", "field", "value", F.explode(common_parts(F.col("value"), edits[0])).alias("p"))
+    parts = parts.select("k", "field", "value", "p.*")
     pairs = parts.join(parts.withColumnRenamed("value", "other"), ["k", "field", "longest", "part"])
-    pairs = pairs.where("value < other").select("k", "field", "value", "other").distinct().where(close)
-    same = values.select("k", "field", "value", F.col("value").alias("other"))
-    return pairs.union(pairs.select("k", "field", "other", "value")).union(same)
+    pairs = pairs.where(F.levenshtein("value", "other", edits[0]) >= 0).select("k", "field", "value", "other")
+
+    later = values.where(F.col("field").between(1, len(edits) - 1))
+    chunks = later.groupBy("k", "field").agg(F.ceil(F.count("*") / F.lit(tile_rows)).cast("int").alias("chunks"))
+    later = later.join(chunks, ["k", "field"]).withColumn("own", F.pmod(F.xxhash64("value"), "chunks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    lacking = later.where("gap < 0").select("k", "field", "value", F.col("own").alias("a"), every.alias("b"))
+    others = later.select("k", "field", F.col("value").alias("other"), every.alias("a"), F.col("own").alias("b"))
+    close = F.lit(False)
+    for n, most in enumerate(edits[1:], 1):
+        close = F.when(F.col("field") == n, F.levenshtein("value", "other", most) >= 0).otherwise(close)
+    found = lacking.join(others, ["k", "field", "a", "b"]).where(close).select("k", "field", "value", "other")
+    found = found.union(found.select("k", "field", "other", "value"))
+    rest = values.where(F.col("field") == len(edits)).select("k", "field", "value", F.col("value").alias("other"))
+    return pairs.union(found).distinct().union(rest)
 
 
 def close_join(rows: DataFrame, close: Sequence[tuple[str, int]], meets: Column, tile_rows: int) -> DataFrame:
@@ -93,7 +100,7 @@ def close_join(rows: DataFrame, close: Sequence[tuple[str, int]], meets: Column,
 
     chunks = sizes.select(*own, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     others = chunks.select("k", "field", *[F.col(c).alias(f"other_{c}") for c in ("value", "has", "chunk")])
-    close_values = _close_values(sizes.select("k", "field", "value").distinct(), [e for _, e in close])
+    close_values = _close_values(sizes, [e for _, e in close], tile_rows)
     meetings = chunks.join(close_values.withColumnRenamed("other", "other_value"), ["k", "field", "value"])
     # Records that share an earlier field have been looked up by that one.
     meetings = meetings.join(others, ["k", "field", "other_value"]).where("has & other_has = 0")

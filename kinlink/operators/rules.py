@@ -95,7 +95,6 @@ RULES: dict[str, BlockingRule] = {
         key_name="dob",
         fields=("first_name", "last_name", "ssn"),
         predicate=_all_lev_or_missing(("first_name", "last_name", "ssn"), 3),
-        close=(("ssn", 3), ("last_name", 3), ("first_name", 3)),
     ),
     "block_first_dob_similar": BlockingRule(
         "FirstDOBSimilar",

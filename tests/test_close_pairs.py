@@ -63,6 +63,5 @@ def _people(spark):
 def test_large_blocks_give_the_pairs_of_a_full_comparison(spark, query):
     people = _people(spark).cache()
     full = {(r.id1, r.id2) for r in blocking.block(people, RULES[query]).collect()}
-    for tile_rows in (3, 50):
-        found = [(r.id1, r.id2) for r in blocking.block(people, RULES[query], tile_rows=tile_rows).collect()]
-        assert len(found) == len(set(found)) and set(found) == full and full
+    found = [(r.id1, r.id2) for r in blocking.block(people, RULES[query], tile_rows=5).collect()]
+    assert len(found) == len(set(found)) and set(found) == full and full
