@@ -26,7 +26,8 @@ ROUNDS = 8
 # explain clearly more than chance.
 TEMPER = 0.5
 PENALTY = 4.0
-MOST_LANGUAGES = 3
+# Sets of up to this many languages are always tried, larger ones as long as each is better than the last.
+TRIED = 3
 UNKNOWN = "und"
 
 
@@ -103,11 +104,17 @@ def _mixtures(cells: np.ndarray, at: np.ndarray, text_starts: np.ndarray, model:
     shares, _ = _shares(words, doc, starts, np.ones((len(some), len(model)), dtype=np.float32))
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, chosen = np.full(len(some), -np.inf), shares
-    for k in range(1, min(MOST_LANGUAGES, len(model)) + 1):
-        own, fit = _shares(words, doc, starts, (rank < k).astype(np.float32))
-        fit = fit - PENALTY * (k - 1) * np.log(n + 1)
-        chosen = np.where((fit > best)[:, None], own, chosen)
-        best = np.maximum(best, fit)
+    live, lengths = np.arange(len(some)), n
+    for k in range(1, len(model) + 1):
+        own, fit = _shares(words, doc, starts, (rank[live] < k).astype(np.float32))
+        fit = fit - PENALTY * (k - 1) * np.log(lengths + 1)
+        better = fit > best[live]
+        chosen[live[better]], best[live[better]] = own[better], fit[better]
+        if k >= TRIED:
+            if not better.any():
+                break
+            words, live, lengths = words[np.repeat(better, lengths)], live[better], lengths[better]
+            doc, starts = np.repeat(np.arange(len(live)), lengths), np.cumsum(lengths) - lengths
     found[some] = chosen
     return found
 

@@ -47,3 +47,19 @@ def test_keeps_lettered_texts_when_no_language_was_learned(spark):
     rows = [(1, "text", None), (2, None, None), (3, "12 !?", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in languages.keep_identified(df, *languages.learn(df)).collect()] == [1]
+
+
+def test_text_in_four_languages(spark):
+    """Made-up samples of five languages; one text holds four of them in equal parts."""
+    samples = {
+        "en": "the cat sat on the mat while this dog was running through water ",
+        "de": "der hund und die katze schlafen nicht zwischen grossen schwarzen baeumen ",
+        "fi": "kissa istuu matolla koska koira juoksee talossa yksin pitkään ",
+        "pl": "kot siedzi przy drzwiach gdzie pies szczeka wszystko dobrze ",
+        "es": "el gato duerme sobre la alfombra mientras los perros corren lejos ",
+    }
+    learned = languages.learn(spark.createDataFrame([(t * 20, k) for k, t in samples.items()], "text string, lang string"))
+    mixed = "".join(samples[k] * 10 for k in ("en", "de", "fi", "pl"))
+    df = spark.createDataFrame([(1, mixed), (2, samples["es"] * 10)], "doc_id long, text string")
+    got = {r["doc_id"]: r["languages"] for r in languages.identify(df, *learned).collect()}
+    assert got[1].keys() == {"en", "de", "fi", "pl"} and got[2].keys() == {"es"}
