@@ -90,6 +90,10 @@ RULES = [
 _BREAK = r"[.;:!?]++(?=\s|$)|\n(?=[ \t\r]*+(?:\n|[ \t\r*#/-]*+\p{Lu}))"
 _MARK = "\x01"
 
+# Licences name their holder between these words: any name there counts as the listed sentence's.
+_HOLDER = ("neither the name of", "nor the names of its contributors")
+_HOLDER_NAMED = f"{_HOLDER[0]} the copyright holder {_HOLDER[1]}"
+
 
 def _key(sentence: str) -> str:
     """Lower-case words and numbers, separated by single spaces."""
@@ -102,6 +106,8 @@ def _sentences(text: Column) -> Column:
     marked = F.lower(F.regexp_replace(text, _BREAK, _MARK))
     marked = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_MARK}]+", " ")
     gap = f"[ {_MARK}]+"
+    before, after = (gap.join(words.split()) for words in _HOLDER)
+    marked = F.regexp_replace(marked, rf"{before}{gap}(?:(?!{after})[^ {_MARK}]++{gap}){{1,40}}+{after}", _HOLDER_NAMED)
     listed = "|".join(key.replace(" ", gap) for key in sorted(codes, key=len, reverse=True))
     found = F.regexp_extract_all(marked, F.lit(rf"(?:^|{_MARK})[ {_MARK}]*+({listed})(?= ?(?:{_MARK}|$))"), F.lit(1))
     known = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair])

@@ -63,5 +63,15 @@ def test_headers_as_published(spark):
     assert found(spark, rows) == want
 
 
+def test_holder_may_have_any_name(spark):
+    """The organisations are made up."""
+    start = ". ".join(SENTENCES[s] for s in ("bsd_grant", "bsd_source", "bsd_binary")) + ".\n\n"
+    rows = []
+    for k, holder in enumerate(["Example Inc.", "the copyright holder", "the University of\n   Somewhere, Dept. of Tests,"]):
+        rows.append((k, start + SENTENCES["bsd_endorse"].replace("the copyright holder", holder) + "."))
+    rows.append((3, start + "Neither the name of the game nor its rules matter."))
+    assert found(spark, rows) == [(k, "BSD-3-Clause", 1) for k in range(3)] + [(3, "BSD-2-Clause", 1)]
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
