@@ -78,6 +78,16 @@ def test_identical_names_do_not_pair_phonetically(spark):
     assert blocking.block(recs, RULES["block_phonetic_name"]).count() == 0
 
 
+def test_pairs_of_a_plain_key_are_distinct_without_comparing_them(spark):
+    # Made-up records: 1 and 2 share two keys, 3 has one of them, and one row stands twice.
+    rows = [(i, k) for i in ("1", "2") for k in ("A", "B")] + [("3", "A"), ("3", "A"), ("4", "B"), ("5", None)]
+    recs = spark.createDataFrame(rows, "record_id string, mothers_maiden_name string")
+    found = blocking.block(recs, RULES["block_maiden"])
+    pairs = sorted((r.id1, r.id2) for r in found.collect())
+    assert pairs == [("1", "2"), ("1", "3"), ("1", "4"), ("2", "3"), ("2", "4")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 def test_no_nested_loop_join(spark, sf0001):
     plan = candidates.block_dob_filtered(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
