@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.functions import standardize as S
-from kinlink.functions.distance import edit_within
-from kinlink.operators.blocking import BlockingRule, block
+from kinlink.operators.blocking import BlockingRule, block, near
 from kinlink.sources.tables import records
 
 AREA_YEAR_FIRST = BlockingRule(
@@ -22,9 +21,9 @@ AREA_YEAR_FIRST = BlockingRule(
         S.join_key(F.substring("zip", 1, 5), S.birth_year("dob")),
         S.join_key(F.col("last_name"), F.substring("zip", 1, 5)),
     ),
-    fields=("first_name",),
+    fields=("first_name", "first_name_letters"),
     eligible=lambda s: s("first_name").isNotNull(),
-    predicate=lambda a, b: edit_within(a("first_name"), b("first_name"), 2),
+    predicate=lambda a, b: near(a, b, "first_name", 2),
 )
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kinlink.functions.distance import letters, letters_within
 from kinlink.operators import blocking
 from kinlink.operators.close_pairs import common_parts
 from kinlink.operators.rules import RULES
@@ -65,3 +66,13 @@ def test_large_blocks_give_the_pairs_of_a_full_comparison(spark, query):
     full = {(r.id1, r.id2) for r in blocking.block(people, RULES[query]).collect()}
     found = [(r.id1, r.id2) for r in blocking.block(people, RULES[query], tile_rows=5).collect()]
     assert len(found) == len(set(found)) and set(found) == full and full
+
+
+def test_letters_only_rule_out_distant_values(spark):
+    words = ["", "A", "ANA", "HANNA", "ANNA", "ÁNA", "A-N A", "JOHANNES", "JOHANNA", "PETER", "12 ELM ST", "21 ELM RD"]
+    rows = spark.createDataFrame([(w,) for w in words], "name string").select("name", letters(F.col("name")).alias("set"))
+    pairs = rows.alias("a").crossJoin(rows.alias("b"))
+    for k in (1, 2, 3):
+        may_be_close = letters_within(F.col("a.set"), F.col("b.set"), k)
+        assert pairs.where((F.levenshtein("a.name", "b.name") <= k) & ~may_be_close).isEmpty()
+        assert pairs.where(~may_be_close).count() > len(words) ** 2 / 3
