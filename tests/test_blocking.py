@@ -160,3 +160,11 @@ def test_touched_pairs_are_those_of_a_full_run(spark, odd):
         got = blocking.touched_pairs(recs, rules, touched, tile_rows=tile_rows)
         assert got.count() == full.count() > 0
         assert full.exceptAll(got).isEmpty()
+
+
+def test_tagged_pairs_that_come_up_once_are_not_shuffled(spark, odd):
+    recs = spark.read.parquet(f"{odd}/patients.parquet").dropDuplicates(["record_id"])
+    tagged = blocking.tagged_pairs(recs, [RULES["block_maiden"], RULES["block_ssn"]])
+    written = spark.sparkContext._jvm.PythonSQLUtils.explainString(tagged._jdf.queryExecution(), "simple")
+    # Of the two parts, only the pairs that may come up again are grouped by the ids of both sides.
+    assert len([line for line in written.splitlines() if "Exchange hashpartitioning(blocker" in line]) == 1
