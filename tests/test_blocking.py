@@ -88,6 +88,22 @@ def test_pairs_of_a_plain_key_are_distinct_without_comparing_them(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
 
 
+def test_union_gives_pairs_of_common_keys_without_comparing_them(spark):
+    # Made-up records: 1 and 2 share every key, 3 and 4 only one, 5 has two versions, and one row stands twice.
+    rows = [("1", "A", "x", "p"), ("2", "A", "x", "p"), ("3", "A", None, "q"), ("3", "A", None, "q"), ("4", None, "x", "q"),
+            ("5", "A", "y", None), ("5", "B", "x", "p")]
+    recs = spark.createDataFrame(rows, "record_id string, mothers_maiden_name string, ssn string, email string")
+    rules = [RULES[q] for q in ("block_maiden", "block_ssn", "block_email")]
+    for carried in (3, 1):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(blocking, "CARRIED_KEYS", carried)
+            found = blocking.union_candidates(recs, rules)
+        pairs = sorted((r.id1, r.id2) for r in found.collect())
+        assert pairs == [("1", "2"), ("1", "3"), ("1", "4"), ("1", "5"), ("2", "3"), ("2", "4"), ("2", "5"), ("3", "4"),
+                         ("3", "5"), ("4", "5")]
+        assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 def test_no_nested_loop_join(spark, sf0001):
     plan = candidates.block_dob_filtered(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
