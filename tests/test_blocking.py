@@ -184,3 +184,20 @@ def test_tagged_pairs_that_come_up_once_are_not_shuffled(spark, odd):
     written = spark.sparkContext._jvm.PythonSQLUtils.explainString(tagged._jdf.queryExecution(), "simple")
     # Of the two parts, only the pairs that may come up again are grouped by the ids of both sides.
     assert len([line for line in written.splitlines() if "Exchange hashpartitioning(blocker" in line]) == 1
+
+
+def test_overlap_shuffles_only_pairs_that_share_several_keys(spark):
+    # Made-up records: 1 and 2 share everything, 3 only a name with them, and 4 has two versions.
+    rows = [("1", "A", "x", "5-6"), ("2", "A", "x", "5-6"), ("3", "A", None, None), ("4", "A", "y", None), ("4", "B", "x", "5-6")]
+    recs = spark.createDataFrame(rows, "record_id string, mothers_maiden_name string, ssn string, phone string")
+    recs = recs.withColumn("phone2", F.col("phone"))
+    rules = [RULES[q] for q in ("block_maiden", "block_ssn", "block_phone_clean_split")]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(blocking, "CARRIED_KEYS", 1)
+        found = blocking._rule_sets(recs, rules, "record_id", 2)
+    names = ("MothersMaidenName", "PhoneCleanSplit", "SSN")
+    assert {tuple(r.met): r.n for r in found.collect()} == {names: 3, names[:1]: 3}
+    # Of the three counts of rule sets, one is taken of pairs that were never grouped by their ids.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    counted = plan[plan.index("Union") :].split("Aggregate [met_0")
+    assert "Join" in counted[1] and "Aggregate [id1" not in counted[1] and "Aggregate [id1" in counted[2]
