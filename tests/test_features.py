@@ -1,8 +1,10 @@
 import pytest
 
-from kinlink.operators import features as FE
+from kinlink.operators import blocking, features as FE
+from kinlink.operators.rules import RULES
 from kinlink.plans import matching as P
 from kinlink.plans import matching_sql as Q
+from kinlink.schemas import RECORD_COLUMNS, RECORDS
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -79,3 +81,17 @@ def test_own_feature_set(spark, odd):
     assert own.select("id1", "id2", "phone_jaccard").exceptAll(phones).isEmpty()
     with pytest.raises(KeyError):
         FE.feature_set("never registered")
+
+
+def test_most_candidates_are_compared_where_blocking_finds_them(spark):
+    # Made-up records: 1, 2 and 3 share a name, 3 and 4 a dash-free SSN, and 5 has two versions.
+    rows = [("1", "A", "111-22-3333", "X"), ("2", "A", "111-22-3333", "Y"), ("2", "A", "111-22-3333", "Y"), ("3", "A", "444", "X"),
+            ("4", "B", "444", "X"), ("5", "A", "555", "X"), ("5", "C", "444", "X")]
+    columns = {"record_id": 0, "mothers_maiden_name": 1, "ssn": 2, "first_name": 3}
+    recs = spark.createDataFrame([tuple(r[columns[c]] if c in columns else None for c in RECORD_COLUMNS) for r in rows], RECORDS)
+    rules = [RULES[q] for q in ("block_maiden", "block_first_ssn", "block_maiden_filtered", "block_dob_filtered2")]
+    joined, others, _ = blocking.candidates_with_records(recs, rules)
+    assert sorted(map(tuple, joined.select("l.id", "r.id").collect())) == [("1", "2"), ("1", "3"), ("2", "3"), ("3", "4")]
+    assert sorted(map(tuple, others.collect())) == [("1", "5"), ("2", "5"), ("3", "5"), ("4", "5")]
+    want = FE.pair_features(blocking.union_candidates(recs, rules), recs.distinct())
+    assert sorted(map(str, FE.candidate_features(recs, rules).collect())) == sorted(map(str, want.collect()))
